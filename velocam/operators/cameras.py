@@ -57,7 +57,8 @@ def ordered_cameras(cameras: DataFrame) -> DataFrame:
     )
 
 
-def _segment_rows(cameras: DataFrame) -> DataFrame:
+def segment_rows(cameras: DataFrame) -> DataFrame:
+    """Adjacent camera pairs per road with distance and budget, unchecked."""
     w = Window.partitionBy("road_id").orderBy("camera_id")
     prev = cameras.select(
         "road_id",
@@ -78,6 +79,15 @@ def _segment_rows(cameras: DataFrame) -> DataFrame:
     )
 
 
+def segment_problem(r) -> str:
+    """Why a segment row cannot be used, or '' when it can."""
+    if r.position_start is None or r.position_end is None:
+        return f"{r.camera_id_start}->{r.camera_id_end}: position missing"
+    if r.speed_limit is None or r.speed_limit <= 0:
+        return f"{r.camera_id_start}->{r.camera_id_end}: end camera limit {r.speed_limit}"
+    return ""
+
+
 def camera_segments(cameras: DataFrame) -> DataFrame:
     """Road segments between adjacent cameras with length and time budget.
 
@@ -86,26 +96,17 @@ def camera_segments(cameras: DataFrame) -> DataFrame:
     position, or a null or non-positive limit at a segment's end camera.
     """
     require_unique_ids(cameras)
-    seg = _segment_rows(cameras)
-    bad = (
-        seg.where(
-            F.col("position_start").isNull()
-            | F.col("position_end").isNull()
-            | F.col("speed_limit").isNull()
-            | (F.col("speed_limit") <= 0)
-        )
-        .select("camera_id_start", "camera_id_end", "position_start", "position_end", "speed_limit")
-        .limit(50)
-        .collect()
+    seg = segment_rows(cameras)
+    rule = (
+        F.col("position_start").isNull()
+        | F.col("position_end").isNull()
+        | F.col("speed_limit").isNull()
+        | (F.col("speed_limit") <= 0)
     )
+    bad = seg.where(rule).limit(50).collect()
     if bad:
         raise CameraTableError(
-            "segments need positions at both cameras and a positive limit at the end camera: "
-            + ", ".join(
-                f"{r.camera_id_start}->{r.camera_id_end} (positions {r.position_start}, {r.position_end}; "
-                f"limit {r.speed_limit})"
-                for r in bad
-            )
+            "segments without positions or a positive end limit: " + ", ".join(map(segment_problem, bad))
         )
     return seg.select(
         "road_id", "camera_id_start", "camera_id_end", "distance_km", "speed_limit", "budget_seconds", "budget_us"

@@ -17,6 +17,7 @@ left outer join yields matched pairs and unmatched starts together.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 
 from velocam.functions.timeparse import elapsed_us
 from velocam.operators.cameras import (
+    MAX_BROADCAST_ROWS,
     CameraTableError,
-    bounded_broadcast,
     camera_profile,
     camera_segments,
+    segment_problem,
+    segment_rows,
 )
 from velocam.schemas import PAIRS_COLUMNS, UNMATCHED_COLUMNS
 
@@ -58,29 +61,73 @@ def prepare_topology(cameras: DataFrame, with_segments: bool = True, bucket_fact
     """Validate the camera table and snapshot limits and segments.
 
     Fails on a repeated camera_id; with segments, also on a non-positive limit
-    and on segments lacking positions or an end limit.
+    and on segments lacking positions or an end limit. The table is counted
+    first; when it is within MAX_BROADCAST_ROWS, one job derives segments and
+    rule breaks, the bounded result is brought back and re-created as local
+    relations that Spark broadcasts. A larger table stays distributed and is
+    joined by shuffle.
     """
-    prof = camera_profile(cameras)
-    if prof["n_dup"]:
-        raise CameraTableError(f"camera_id repeats in the camera table: {prof['dup_ids']}")
-    n = prof["n_rows"]
-    limits = bounded_broadcast(
-        cameras.where(F.col("camera_id").isNotNull()).select("camera_id", "speed_limit"), n
+    cols = cameras.select("camera_id", "road_id", "position", "speed_limit")
+    rows = cols.limit(MAX_BROADCAST_ROWS + 1).collect()
+    n = len(rows)
+    if n > MAX_BROADCAST_ROWS:
+        return _distributed_topology(cameras, with_segments, bucket_factor, cameras.count())
+    spark = cameras.sparkSession
+    ids = [r.camera_id for r in rows if r.camera_id is not None]
+    seen: set = set()
+    dups = sorted({i for i in ids if i in seen or seen.add(i)})
+    if dups:
+        raise CameraTableError(f"camera_id repeats in the camera table: {dups[:50]}")
+    limits = spark.createDataFrame(
+        [(r.camera_id, r.speed_limit) for r in rows if r.camera_id is not None], "camera_id int, speed_limit int"
     )
     if not with_segments:
-        return Topology(limits, None, 0, n)
-    nonpos = cameras.where(F.col("speed_limit") <= 0).select("camera_id").limit(50).collect()
+        return Topology(F.broadcast(limits), None, 0, n)
+    nonpos = [r.camera_id for r in rows if r.speed_limit is not None and r.speed_limit <= 0]
     if nonpos:
-        raise CameraTableError(f"non-positive speed_limit at cameras {[r.camera_id for r in nonpos]}")
-    seg = camera_segments(cameras).select(
+        raise CameraTableError(f"non-positive speed_limit at cameras {nonpos[:50]}")
+    local = spark.createDataFrame(rows, cols.schema)
+    seg_rows = segment_rows(local).collect()
+    bad = [r for r in seg_rows if segment_problem(r)]
+    if bad:
+        raise CameraTableError("segments without positions or a positive end limit: " + ", ".join(map(segment_problem, bad)))
+    segments = spark.createDataFrame(
+        [
+            (r.camera_id_start, r.camera_id_end, r.distance_km, r.budget_us, max(r.budget_us, 1) * bucket_factor)
+            for r in seg_rows
+        ],
+        _SEGMENT_SCHEMA,
+    )
+    max_budget = max([r.budget_us for r in seg_rows], default=0)
+    return Topology(F.broadcast(limits), F.broadcast(segments), int(max_budget), n)
+
+
+_SEGMENT_SCHEMA = "camera_id_start int, camera_id_end int, distance_km double, budget_us bigint, bucket_us bigint"
+
+
+def _segments_for_join(seg: DataFrame, bucket_factor: int) -> DataFrame:
+    return seg.select(
         "camera_id_start",
         "camera_id_end",
         "distance_km",
         "budget_us",
-        (F.greatest(F.col("budget_us"), F.lit(1)) * F.lit(bucket_factor)).alias("bucket_us"),
+        (F.greatest(F.col("budget_us"), F.lit(1)) * F.lit(bucket_factor)).cast("bigint").alias("bucket_us"),
     )
+
+
+def _distributed_topology(cameras: DataFrame, with_segments: bool, bucket_factor: int, n: int) -> Topology:
+    prof = camera_profile(cameras)
+    if prof["n_dup"]:
+        raise CameraTableError(f"camera_id repeats in the camera table: {prof['dup_ids']}")
+    limits = cameras.where(F.col("camera_id").isNotNull()).select("camera_id", "speed_limit")
+    if not with_segments:
+        return Topology(limits, None, 0, n)
+    nonpos = cameras.where(F.col("speed_limit") <= 0).select("camera_id").limit(50).collect()
+    if nonpos:
+        raise CameraTableError(f"non-positive speed_limit at cameras {[r.camera_id for r in nonpos]}")
+    seg = _segments_for_join(camera_segments(cameras), bucket_factor)
     max_budget = seg.agg(F.max("budget_us")).first()[0] or 0
-    return Topology(limits, bounded_broadcast(seg, n), int(max_budget), n)
+    return Topology(limits, seg, int(max_budget), n)
 
 
 def with_speed_limits(sightings: DataFrame, topo: Topology) -> DataFrame:
@@ -174,7 +221,7 @@ def segment_pairs(sightings: DataFrame, topo: Topology, streaming_bound_us: int
         cond = (
             cond
             & (F.col("e_time") > F.col("s_time"))
-            & (F.col("e_time") < F.col("s_time") + F.expr(f"make_dt_interval(0, 0, 0, {streaming_bound_us / 1e6:.6f})"))
+            & (F.col("e_time") < F.col("s_time") + F.lit(dt.timedelta(microseconds=streaming_bound_us)))
         )
     joined = starts.join(ends, cond, "left_outer")
     return joined.select(

@@ -34,11 +34,15 @@ def decode_records(records: DataFrame) -> DataFrame:
     `kafka_timestamp`). Works on batch and streaming frames alike.
     """
     text = F.col("value").cast("string")
-    parsed = records.withColumn("_msg", F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)).withColumn(
-        "_blank", F.coalesce(F.trim(text) == "", F.lit(True))
+    keep = [c for c in records.columns if c != "value"]
+    # The parse is the output of a one-row generator: predicates on its fields
+    # cannot be pushed below it, so each record is parsed exactly once.
+    parsed = records.select(
+        *keep,
+        F.explode(F.array(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_msg"),
+        F.coalesce(F.trim(text) == "", F.lit(True)).alias("_blank"),
     )
     corrupt = F.col(f"_msg.{_CORRUPT}").isNotNull() | F.col("_blank")
-    keep = [c for c in records.columns if c != "value"]
     fields = [F.when(~F.col("corrupt"), F.col(f"_msg.{n}")).alias(n) for n, _ in MESSAGE_FIELDS]
     return (
         parsed.withColumn("corrupt", corrupt)

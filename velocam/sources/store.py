@@ -1,9 +1,11 @@
 """Tables the jobs write: the daily store, setup tables and side outputs.
 
 The daily store is Parquet partitioned by date. A merge reads only the dates a
-batch touches (partition pruning), computes their new sets, stages them, and
-swaps in exactly those date partitions with a dynamic partition overwrite.
-Re-running a merge is harmless: sets are distinct unions.
+batch touches (partition pruning), computes their new sets and swaps in
+exactly those date partitions with a dynamic partition overwrite. Re-running
+a merge is harmless: sets are distinct unions. The swap itself is not atomic
+across partitions, which is why the stream also keeps the flat violation log
+per micro-batch as the source to rebuild a date from.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from velocam.operators.daily import merge_daily
 from velocam.schemas import DAILY_SCHEMA, VIOLATIONS_SCHEMA
-from velocam.session import path_exists, remove_own_path, scratch_path
+from velocam.session import path_exists
 
 DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 
@@ -57,6 +59,12 @@ class DailyStore:
         combined = merge_daily(snapshot, self.spark.createDataFrame([], VIOLATIONS_SCHEMA))
         replace_table(combined.select(*DAILY_COLUMNS), self.path, ["date"])
 
+    def replace_dates(self, daily: DataFrame) -> None:
+        """Rewrite exactly the dates present in `daily` with its rows."""
+        daily.select(*DAILY_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "date"
+        ).parquet(self.path)
+
     def merge_batch(self, valid_violations: DataFrame) -> int:
         """Merge valid flat violations into the dates they touch.
 
@@ -72,14 +80,9 @@ class DailyStore:
             return 0
         stored = self.read().where(F.col("date").isin(dates)) if self.exists() else self.read()
         merged = merge_daily(stored, valid_violations).select(*DAILY_COLUMNS)
-        staging = scratch_path(self.spark, "daily-staging")
-        try:
-            merged.write.parquet(staging)
-            staged = self.spark.read.schema(merged.schema).parquet(staging)
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
-                self.path
-            )
-        finally:
-            remove_own_path(self.spark, staging)
+        # Dynamic overwrite replaces only the touched date partitions; the
+        # old files are read by this same job before the commit swaps them.
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
+            self.path
+        )
         return len(dates)
-
