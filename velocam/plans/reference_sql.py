@@ -343,3 +343,30 @@ counts AS (
 )
 SELECT c.car_plate, c."date", c.n_violations, c.n_average, o.owner_name, o.owner_addr, o.vehicle_type
 FROM counts c LEFT JOIN owners o ON c.car_plate = o.car_plate"""
+
+# Sightings from CSV export lines: accepted lines with a plate, an ISO local
+# date-time and a finite speed; files carry no ingest time.
+_FILE_SIGHTINGS = r"""
+file_sightings AS (
+    SELECT a.source_file, a.line_no, a.car_plate, a.camera_id, a.speed_reading, f.producer_id,
+        CASE WHEN regexp_full_match(a."timestamp", '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?')
+             THEN try_strptime(a."timestamp", ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) END AS event_time,
+        CAST(NULL AS TIMESTAMP) AS processing_time
+    FROM accepted a LEFT JOIN (SELECT DISTINCT source_file, producer_id FROM camera_feeds) f
+      ON a.source_file = f.source_file
+),
+sightings AS (
+    SELECT * FROM file_sightings
+    WHERE car_plate IS NOT NULL AND event_time IS NOT NULL AND isfinite(speed_reading)
+      AND NOT (CAST(speed_reading AS VARCHAR) ILIKE '%nan%')
+)"""
+
+BACKFILL_DAILY_FROM_FILES_SQL = f"""WITH {_LINES}, {_FILE_SIGHTINGS}, {_SEGMENTS}, {_PAIRS}
+SELECT car_plate, CAST(timestamp_start AS DATE) AS "date", list_sort(list(DISTINCT {_ELEMENT})) AS violations
+FROM violations GROUP BY ALL"""
+
+LOAD_CAMERA_TABLE_SQL = """SELECT camera_id, road_id,
+    {'type': 'Point', 'coordinates': [longitude, latitude]} AS location, position, speed_limit
+FROM camera_sites"""
+
+RESET_DAILY_STORE_SQL = """SELECT car_plate, "date", violations FROM violation_days WHERE FALSE"""
