@@ -57,8 +57,12 @@ def ordered_cameras(cameras: DataFrame) -> DataFrame:
     )
 
 
-def segment_rows(cameras: DataFrame) -> DataFrame:
-    """Adjacent camera pairs per road with distance and budget, unchecked."""
+def segment_rows(cameras: DataFrame, keep_first: bool = False) -> DataFrame:
+    """Adjacent camera pairs per road with distance and budget, unchecked.
+
+    Each row is a camera (camera_id_end) with its predecessor on the road;
+    with `keep_first`, a road's first camera is kept with null start fields.
+    """
     w = Window.partitionBy("road_id").orderBy("camera_id")
     prev = cameras.select(
         "road_id",
@@ -67,7 +71,9 @@ def segment_rows(cameras: DataFrame) -> DataFrame:
         F.col("camera_id").alias("camera_id_end"),
         F.col("position").alias("position_end"),
         "speed_limit",
-    ).where(F.col("camera_id_start").isNotNull())
+    )
+    if not keep_first:
+        prev = prev.where(F.col("camera_id_start").isNotNull())
     distance = F.col("position_end") - F.col("position_start")
     budget_s = F.round(F.col("distance_km") * F.lit(3600) / F.col("speed_limit"), 9)
     # Floor through a decimal so 32.727272727 s gives exactly 32727272 us.

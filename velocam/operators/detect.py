@@ -61,33 +61,33 @@ def prepare_topology(cameras: DataFrame, with_segments: bool = True, bucket_fact
     """Validate the camera table and snapshot limits and segments.
 
     Fails on a repeated camera_id; with segments, also on a non-positive limit
-    and on segments lacking positions or an end limit. The table is counted
-    first; when it is within MAX_BROADCAST_ROWS, one job derives segments and
-    rule breaks, the bounded result is brought back and re-created as local
-    relations that Spark broadcasts. A larger table stays distributed and is
-    joined by shuffle.
+    and on segments lacking positions or an end limit. One job pairs every
+    camera with its predecessor on the road; at most MAX_BROADCAST_ROWS + 1
+    rows come back. Within that bound the checked snapshot is re-created as
+    local relations that Spark broadcasts; a larger table stays distributed
+    and is joined by shuffle.
     """
-    cols = cameras.select("camera_id", "road_id", "position", "speed_limit")
-    rows = cols.limit(MAX_BROADCAST_ROWS + 1).collect()
+    # One job: every camera with its predecessor on the road, bounded.
+    rows = segment_rows(cameras, keep_first=True).limit(MAX_BROADCAST_ROWS + 1).collect()
     n = len(rows)
     if n > MAX_BROADCAST_ROWS:
         return _distributed_topology(cameras, with_segments, bucket_factor, cameras.count())
     spark = cameras.sparkSession
-    ids = [r.camera_id for r in rows if r.camera_id is not None]
+    ids = [r.camera_id_end for r in rows if r.camera_id_end is not None]
     seen: set = set()
     dups = sorted({i for i in ids if i in seen or seen.add(i)})
     if dups:
         raise CameraTableError(f"camera_id repeats in the camera table: {dups[:50]}")
     limits = spark.createDataFrame(
-        [(r.camera_id, r.speed_limit) for r in rows if r.camera_id is not None], "camera_id int, speed_limit int"
+        [(r.camera_id_end, r.speed_limit) for r in rows if r.camera_id_end is not None],
+        "camera_id int, speed_limit int",
     )
     if not with_segments:
         return Topology(F.broadcast(limits), None, 0, n)
-    nonpos = [r.camera_id for r in rows if r.speed_limit is not None and r.speed_limit <= 0]
+    nonpos = [r.camera_id_end for r in rows if r.speed_limit is not None and r.speed_limit <= 0]
     if nonpos:
         raise CameraTableError(f"non-positive speed_limit at cameras {nonpos[:50]}")
-    local = spark.createDataFrame(rows, cols.schema)
-    seg_rows = segment_rows(local).collect()
+    seg_rows = [r for r in rows if r.camera_id_start is not None]
     bad = [r for r in seg_rows if segment_problem(r)]
     if bad:
         raise CameraTableError("segments without positions or a positive end limit: " + ", ".join(map(segment_problem, bad)))

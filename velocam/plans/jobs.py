@@ -17,7 +17,7 @@ from velocam.operators import detect
 from velocam.operators import registry as reg_ops
 from velocam.operators.batches import publish_rows, write_topic_files
 from velocam.plans.detection import detect_all, file_sightings
-from velocam.session import read_table, scratch_path
+from velocam.session import read_fact_table, read_table, scratch_path
 from velocam.sources.messages import decode_records, quarantine_reason
 from velocam.sources.plate_reads import accepted_lines, rejected_lines, with_producer
 from velocam.sources.registry import scan_vehicle_rows
@@ -103,7 +103,7 @@ def detect_violations_batch(spark: SparkSession, tables_dir: str, out_dir: str |
     day). Returns the daily table."""
     out = _out(spark, out_dir, "detect-batch")
     topo = detect.prepare_topology(read_table(spark, tables_dir, "camera_sites"))
-    sightings, quarantine = decode_and_split(spark, read_table(spark, tables_dir, "camera_messages"), out)
+    sightings, quarantine = decode_and_split(spark, read_fact_table(spark, tables_dir, "camera_messages"), out)
     replace_table(quarantine, f"{out}/messages_quarantine")
     found = detect_all(sightings, topo)
     replace_table(found.violations, f"{out}/violations")
@@ -119,7 +119,7 @@ def backfill_daily_from_files(spark: SparkSession, tables_dir: str, out_dir: str
     dates covered are rewritten in the daily store."""
     out = _out(spark, out_dir, "backfill")
     topo = detect.prepare_topology(read_table(spark, tables_dir, "camera_sites"))
-    lines = read_table(spark, tables_dir, "plate_reads")
+    lines = read_fact_table(spark, tables_dir, "plate_reads")
     sightings, unusable = file_sightings(lines, read_table(spark, tables_dir, "camera_feeds"))
     replace_table(rejected_lines(lines).unionByName(unusable), f"{out}/lines_quarantine")
     daily = daily_ops.daily_sets(detect_all(sightings, topo).violations)
@@ -155,7 +155,7 @@ def quarantine_violation_log(spark: SparkSession, tables_dir: str, out_dir: str
 def quarantine_messages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write topic records that cannot yield a sighting to their own table."""
     out = _out(spark, out_dir, "message-quarantine")
-    _, quarantine = decode_and_split(spark, read_table(spark, tables_dir, "camera_messages"), out)
+    _, quarantine = decode_and_split(spark, read_fact_table(spark, tables_dir, "camera_messages"), out)
     replace_table(quarantine, f"{out}/messages_quarantine")
     return spark.read.parquet(f"{out}/messages_quarantine")
 
@@ -172,7 +172,7 @@ def publish_camera_events(
     stamped on every message (now, by default)."""
     out = _out(spark, out_dir, "publish")
     stamp = clock or dt.datetime.now(dt.timezone.utc)
-    lines = read_table(spark, tables_dir, "plate_reads")
+    lines = read_fact_table(spark, tables_dir, "plate_reads")
     replace_table(rejected_lines(lines), f"{out}/rejected_lines")
     accepted = with_producer(accepted_lines(lines), read_table(spark, tables_dir, "camera_feeds"))
     replace_table(publish_rows(accepted, F.lit(stamp)), f"{out}/messages")

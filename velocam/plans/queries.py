@@ -17,14 +17,14 @@ from velocam.operators.batches import event_batches as batches_of
 from velocam.operators.lateness import lateness_profile
 from velocam.plans.detection import detect_all
 from velocam.schemas import PAIRS_COLUMNS
-from velocam.session import read_table
+from velocam.session import read_fact_table, read_table
 from velocam.sources.messages import DECODED_COLUMNS, decode_records, quarantined_records, sightings_from_records
 from velocam.sources.plate_reads import accepted_lines, rejected_lines, with_producer
 from velocam.sources.registry import scan_vehicle_rows as scan_registry
 
 
 def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sightings_from_records(read_table(spark, tables_dir, "camera_messages"))
+    return sightings_from_records(read_fact_table(spark, tables_dir, "camera_messages"))
 
 
 def _cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def _topology(spark: SparkSession, tables_dir: str, with_segments: bool = True)
 
 def decode_camera_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic record decoded into typed sighting columns."""
-    return decode_records(read_table(spark, tables_dir, "camera_messages")).select(*DECODED_COLUMNS)
+    return decode_records(read_fact_table(spark, tables_dir, "camera_messages")).select(*DECODED_COLUMNS)
 
 
 def quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot yield a sighting, with the first failed check."""
-    return quarantined_records(read_table(spark, tables_dir, "camera_messages"))
+    return quarantined_records(read_fact_table(spark, tables_dir, "camera_messages"))
 
 
 # --- detection ------------------------------------------------------------
@@ -232,7 +232,7 @@ def validate_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_plate_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sighting CSV lines that type cleanly, tagged with their producer."""
-    lines = read_table(spark, tables_dir, "plate_reads")
+    lines = read_fact_table(spark, tables_dir, "plate_reads")
     feeds = read_table(spark, tables_dir, "camera_feeds")
     return with_producer(accepted_lines(lines), feeds).select(
         "source_file",
@@ -249,12 +249,12 @@ def scan_plate_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejected_plate_reads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sighting CSV lines that fail typing, with the first failing field."""
-    return rejected_lines(read_table(spark, tables_dir, "plate_reads"))
+    return rejected_lines(read_fact_table(spark, tables_dir, "plate_reads"))
 
 
 def event_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish batches per file in first-seen order."""
-    return batches_of(accepted_lines(read_table(spark, tables_dir, "plate_reads")))
+    return batches_of(accepted_lines(read_fact_table(spark, tables_dir, "plate_reads")))
 
 
 # --- feeds ----------------------------------------------------------------

@@ -81,3 +81,17 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table `<tables_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_input(df, min_partitions: int | None = None):
+    """Round-robin a scan that yields fewer partitions than the session has
+    cores (a file with one large row group cannot be split), so CPU-heavy
+    parsing after it runs in parallel. A well-split input is left as is; at
+    cluster scale this adds no shuffle."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_fact_table(spark: SparkSession, tables_dir: str, name: str):
+    """Read a fact table (records, lines) with the parallelism guard."""
+    return spread_input(read_table(spark, tables_dir, name))
