@@ -16,9 +16,18 @@ def violation_element(prefix: str | None = None) -> Column:
     return F.struct(*[ref(n).alias(n) for n in ELEMENT_FIELDS])
 
 
+def _nulls_last_key(e: Column) -> Column:
+    parts = []
+    for name in ELEMENT_FIELDS:
+        parts += [e[name].isNull().alias(f"{name}_missing"), e[name].alias(name)]
+    return F.struct(*parts)
+
+
 def sorted_distinct(arr: Column) -> Column:
-    """Distinct elements sorted ascending by their fields in order."""
-    return F.array_sort(F.array_distinct(arr))
+    """Distinct elements sorted ascending by their fields in order, a missing
+    field after any value (only stored, invalid elements have one)."""
+    keyed = F.transform(F.array_distinct(arr), lambda e: F.struct(_nulls_last_key(e).alias("k"), e.alias("v")))
+    return F.transform(F.array_sort(keyed), lambda x: x["v"])
 
 
 def element_is_valid(e: Column) -> Column:

@@ -58,7 +58,7 @@ def daily_sets(violations: DataFrame) -> DataFrame:
     return (
         violation_elements(violations)
         .groupBy("car_plate", "date")
-        .agg(F.array_sort(F.collect_set("element")).alias("violations"))
+        .agg(sorted_distinct(F.collect_set("element")).alias("violations"))
     )
 
 
@@ -75,8 +75,10 @@ def merge_daily(stored: DataFrame, new_violations: DataFrame) -> DataFrame:
     stored. `new_violations` must already be valid flat rows.
     """
     unioned = stored_elements(stored).unionByName(violation_elements(new_violations))
+    # collect_set dedups map-side, so a busy plate-day ships only distinct
+    # elements to its reducer.
     return unioned.groupBy("car_plate", "date").agg(
-        sorted_distinct(F.collect_list("element")).alias("violations")
+        sorted_distinct(F.collect_set("element")).alias("violations")
     )
 
 

@@ -7,7 +7,7 @@ one aggregation keyed by plate; `max_by` combines map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocam.functions.typing import all_failures
@@ -35,16 +35,18 @@ def latest_registration(vehicles: DataFrame) -> DataFrame:
 def registry_ties(vehicles: DataFrame) -> DataFrame:
     """Plates whose latest date is shared by two or more lines.
 
-    The per-plate maximum is a window over the plate's few lines; the
-    following aggregation reuses the same partitioning (no second shuffle).
+    Two aggregations, both combined map-side, so a plate with very many lines
+    never lands whole in one task: lines per (plate, date), then the latest
+    date per plate with its line count and first line.
     """
-    w = Window.partitionBy("car_plate")
-    latest = competing_rows(vehicles).withColumn("latest", F.max("registration_date").over(w))
-    return (
-        latest.where(F.col("registration_date") == F.col("latest"))
-        .groupBy("car_plate", "registration_date")
-        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("winner_line"))
-        .where(F.col("n_lines") >= 2)
+    per_date = competing_rows(vehicles).groupBy("car_plate", "registration_date").agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("winner_line")
+    )
+    latest = per_date.groupBy("car_plate").agg(
+        F.max_by(F.struct("registration_date", "n_lines", "winner_line"), F.col("registration_date")).alias("l")
+    )
+    return latest.select("car_plate", "l.registration_date", "l.n_lines", "l.winner_line").where(
+        F.col("n_lines") >= 2
     )
 
 
