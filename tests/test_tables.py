@@ -41,6 +41,8 @@ CASES = {
     "detect_violations_batch": (jobs.detect_violations_batch, sql.DETECTED_DAILY_SQL),
     "backfill_daily_from_files": (jobs.backfill_daily_from_files, sql.BACKFILL_DAILY_FROM_FILES_SQL),
     "merge_violation_batches": (jobs.merge_violation_batches, sql.MERGE_VIOLATION_BATCHES_SQL),
+    "unknown_camera_sightings": (queries.unknown_camera_sightings, sql.UNKNOWN_CAMERA_SIGHTINGS_SQL),
+    "daily_violation_summary": (queries.daily_violation_summary, sql.DAILY_VIOLATION_SUMMARY_SQL),
 }
 
 # The odd tables repeat camera ids and leave positions empty, so everything
@@ -60,6 +62,7 @@ NEEDS_VALID_CAMERAS = {
     "load_camera_table",
     "detect_violations_batch",
     "backfill_daily_from_files",
+    "unknown_camera_sightings",
 }
 
 

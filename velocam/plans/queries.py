@@ -263,3 +263,33 @@ def event_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each feed's sightings trail its newest event time."""
     return lateness_profile(_sightings(spark, tables_dir))
+
+
+# --- reports ----------------------------------------------------------------
+
+
+def unknown_camera_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per camera id missing from the camera table: sightings, topics and the
+    event-time span, to find misconfigured or newly installed cameras."""
+    topo = _topology(spark, tables_dir, with_segments=False)
+    return (
+        _sightings(spark, tables_dir)
+        .join(topo.limits.select("camera_id"), "camera_id", "left_anti")
+        .groupBy("camera_id")
+        .agg(
+            F.count("*").alias("n_sightings"),
+            F.array_sort(F.collect_set("topic")).alias("topics"),
+            F.min("event_time").alias("first_event_time"),
+            F.max("event_time").alias("last_event_time"),
+        )
+    )
+
+
+def daily_violation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day and violation type: distinct violations and plates in the
+    flat log (replayed batches and repeats count once)."""
+    log = daily_ops.valid_violation_rows(read_table(spark, tables_dir, "violation_log"))
+    distinct = daily_ops.violation_elements(log).distinct()
+    return distinct.groupBy("date", F.col("element.violation_type").alias("violation_type")).agg(
+        F.count("*").alias("n_violations"), F.countDistinct("car_plate").alias("n_plates")
+    )

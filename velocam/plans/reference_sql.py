@@ -370,3 +370,18 @@ LOAD_CAMERA_TABLE_SQL = """SELECT camera_id, road_id,
 FROM camera_sites"""
 
 RESET_DAILY_STORE_SQL = """SELECT car_plate, "date", violations FROM violation_days WHERE FALSE"""
+
+UNKNOWN_CAMERA_SIGHTINGS_SQL = f"""WITH {_DECODED}
+SELECT camera_id, count(*) AS n_sightings, list_sort(list(DISTINCT topic)) AS topics,
+    min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM sightings WHERE camera_id NOT IN (SELECT camera_id FROM camera_sites WHERE camera_id IS NOT NULL)
+GROUP BY camera_id"""
+
+DAILY_VIOLATION_SUMMARY_SQL = f"""WITH {_VALID_LOG},
+elements AS (
+    SELECT DISTINCT car_plate, CAST(timestamp_start AS DATE) AS "date", violation_type, camera_id_start,
+        camera_id_end, timestamp_start, timestamp_end, speed_reading
+    FROM valid_log
+)
+SELECT "date", violation_type, count(*) AS n_violations, count(DISTINCT car_plate) AS n_plates
+FROM elements GROUP BY ALL"""
