@@ -29,15 +29,15 @@ def bounded_broadcast(df: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_
 
 
 def camera_profile(cameras: DataFrame) -> dict:
-    """One small aggregate over the camera table: size and rule breaks."""
-    per_id = cameras.where(F.col("camera_id").isNotNull()).groupBy("camera_id").count()
-    dup = per_id.where("count > 1").agg(
-        F.count("*").alias("n_dup"), F.sort_array(F.collect_list("camera_id")).alias("dup_ids")
-    )
-    stats = cameras.agg(F.count("*").alias("n_rows"))
-    row = stats.crossJoin(dup).first()
-    dup_ids = list(row["dup_ids"] or [])[:50]
-    return {"n_rows": row["n_rows"], "n_dup": row["n_dup"], "dup_ids": dup_ids}
+    """One small aggregate over the camera table: size and repeated ids."""
+    per_id = cameras.groupBy("camera_id").count()
+    repeated = (F.col("count") > 1) & F.col("camera_id").isNotNull()
+    row = per_id.agg(
+        F.sum("count").alias("n_rows"),
+        F.count(F.when(repeated, 1)).alias("n_dup"),
+        F.sort_array(F.collect_list(F.when(repeated, F.col("camera_id")))).alias("dup_ids"),
+    ).first()
+    return {"n_rows": row["n_rows"] or 0, "n_dup": row["n_dup"], "dup_ids": list(row["dup_ids"] or [])[:50]}
 
 
 def require_unique_ids(cameras: DataFrame) -> int:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from velocam.operators.ranking import chunked_running_max_before
 
-# Arrival chunk for the running maximum; one chunk of one topic is one task.
-CHUNK_SECONDS = 600
+# Arrival chunk for the running maximum: rows of one topic and one chunk are
+# ordered within one task, so the chunk is kept short.
+CHUNK_SECONDS = 60
 PERCENTILE_ACCURACY = 10_000
 
 
