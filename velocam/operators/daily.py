@@ -40,7 +40,12 @@ def quarantine_violation_rows(log: DataFrame) -> DataFrame:
 
 
 def valid_violation_rows(log: DataFrame) -> DataFrame:
-    return log.where(log_reason().isNull())
+    """Rows that pass every storage check. Written as plain predicates so the
+    null and type checks are pushed into the Parquet scan."""
+    ok = F.col("violation_type").isin(*VIOLATION_TYPES) & ~F.isnan("speed_reading")
+    for name in ["car_plate"] + ELEMENT_FIELDS:
+        ok = ok & F.col(name).isNotNull()
+    return log.where(ok)
 
 
 def violation_elements(violations: DataFrame) -> DataFrame:

@@ -20,8 +20,17 @@ from velocam.session import path_exists
 DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 
 
+def rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Before a partitioned write: AQE rebalancing by the partition columns
+    coalesces small partitions and splits large ones, so each date gets a
+    few right-sized files instead of one file per reduce task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write `df` as the whole table at `path`, replacing what was there."""
+    if partition_by:
+        df = rebalanced(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -61,9 +70,8 @@ class DailyStore:
 
     def replace_dates(self, daily: DataFrame) -> None:
         """Rewrite exactly the dates present in `daily` with its rows."""
-        daily.select(*DAILY_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "date"
-        ).parquet(self.path)
+        out = rebalanced(daily.select(*DAILY_COLUMNS), ["date"])
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)
 
     def merge_batch(self, valid_violations: DataFrame) -> int:
         """Merge valid flat violations into the dates they touch.
@@ -82,7 +90,6 @@ class DailyStore:
         merged = merge_daily(stored, valid_violations).select(*DAILY_COLUMNS)
         # Dynamic overwrite replaces only the touched date partitions; the
         # old files are read by this same job before the commit swaps them.
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(
-            self.path
-        )
+        out = rebalanced(merged, ["date"])
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)
         return len(dates)
