@@ -11,6 +11,8 @@ one `foreachBatch` sink, the only writer of the daily store, which
 2. upserts them into the daily store (with retries; idempotent), and
 3. writes unmatched start sightings to the unmatched log.
 
+The batch is counted once per kind, and empty parts write nothing.
+
 The join needs a constant event-time bound to evict state: the largest
 segment budget (plus one second) is fixed when the query starts, and the
 exact per-segment bound is applied as a residual condition.
@@ -124,19 +126,23 @@ class EnforcementSink:
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_df.persist()
         try:
-            flat = batch.where(F.col("kind") != "UNMATCHED")
-            tagged = flat.select(
-                F.when(F.col("violation_type") == "INSTANTANEOUS", F.lit(_QUERY_NAMES["INSTANTANEOUS"]))
-                .otherwise(F.lit(_QUERY_NAMES["AVERAGE"]))
-                .alias("query_name"),
-                *_FLAT,
-            )
-            write_batch_partition(tagged, self.paths.violation_log, batch_id)
-            self.write_daily(flat.select(*_FLAT), batch_id)
-            unmatched = batch.where(F.col("kind") == "UNMATCHED").select(
-                "car_plate", "camera_id_start", "timestamp_start", "producer_id", "processing_time"
-            )
-            write_batch_partition(unmatched, self.paths.unmatched_log, batch_id)
+            counts = {r["kind"]: r["count"] for r in batch.groupBy("kind").count().collect()}
+            n_flat = counts.get("INSTANTANEOUS", 0) + counts.get("AVERAGE", 0)
+            if n_flat:
+                flat = batch.where(F.col("kind") != "UNMATCHED")
+                tagged = flat.select(
+                    F.when(F.col("violation_type") == "INSTANTANEOUS", F.lit(_QUERY_NAMES["INSTANTANEOUS"]))
+                    .otherwise(F.lit(_QUERY_NAMES["AVERAGE"]))
+                    .alias("query_name"),
+                    *_FLAT,
+                )
+                write_batch_partition(tagged, self.paths.violation_log, batch_id)
+                self.write_daily(flat.select(*_FLAT), batch_id)
+            if counts.get("UNMATCHED", 0):
+                unmatched = batch.where(F.col("kind") == "UNMATCHED").select(
+                    "car_plate", "camera_id_start", "timestamp_start", "producer_id", "processing_time"
+                )
+                write_batch_partition(unmatched, self.paths.unmatched_log, batch_id)
         finally:
             batch.unpersist()
 
