@@ -177,3 +177,33 @@ def test_ordered_cameras_keep_id_order(spark):
     rows = [(53, "R6", 1.0, 1.0, 72.6, 90), (51, "R6", 1.0, 1.0, 78.9, 90), (52, "R6", 1.0, 1.0, 75.3, 90)]
     ranks = {r.camera_id: r.road_rank for r in cam_ops.ordered_cameras(cameras_df(spark, rows)).collect()}
     assert ranks == {51: 1, 52: 2, 53: 3}
+
+
+def _write_text(path, text):
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_csv_readers_bind_columns_by_name(spark, tmp_path):
+    from velocam.plans.detection import file_sightings
+    from velocam.sources.cameras import read_camera_csv
+    from velocam.sources.plate_reads import read_event_csv
+
+    cams = tmp_path / "camera.csv"
+    _write_text(cams, "speed_limit,position,longitude,latitude,camera_id\n110,152.5,102.66,2.15,1\n90,153.5,102.65,2.16,2\n")
+    typed = {r.camera_id: r for r in read_camera_csv(spark, str(cams)).collect()}
+    assert typed[1].speed_limit == 110 and typed[2].position == 153.5 and typed[1].road_id == ""
+    a = tmp_path / "a"
+    b = tmp_path / "b"
+    a.mkdir()
+    b.mkdir()
+    _write_text(a / "camera_event_A.csv", "event_id,batch_id,car_plate,camera_id,timestamp,speed_reading\ne1,1,P 1,1,2024-01-01T00:00:00,120\ne2,x,P 1,2,2024-01-01T00:00:20,100\n")
+    _write_text(b / "camera_event_A.csv", "speed_reading,timestamp,camera_id,car_plate,batch_id,event_id\n120,2024-01-01T00:00:00,1,P 1,1,e1\n100,2024-01-01T00:00:20,2,P 1,x,e2\n")
+    feeds = spark.createDataFrame([("camera_event_A.csv", "A", "camera-events-A")], "source_file string, producer_id string, topic string")
+    out = []
+    for folder in (a, b):
+        lines = read_event_csv(spark, str(folder))
+        sightings, _ = file_sightings(lines, feeds)
+        out.append(sorted((r.event_id, r.batch_id, r.speed_reading, r.producer_id) for r in accepted_lines(lines).join(feeds, "source_file").collect()))
+        assert sightings.count() == 1
+    assert out[0] == out[1] == [("e1", 1, 120.0, "A")]
