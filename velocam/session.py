@@ -25,6 +25,23 @@ DEFAULT_CONF = {
 }
 
 
+# Starting point for a large cluster: many shuffle partitions that AQE
+# coalesces to ~256 MB, skewed partitions split at 5x the median, 256 MB file
+# splits, and RocksDB for the streaming join state. Stream state partitions
+# are fixed when a checkpoint is created (see EnforcementJob).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(app_name: str = "velocam", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridable by `conf`."""
     builder = SparkSession.builder.appName(app_name)
