@@ -95,6 +95,9 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark):
     job = start()
     for t in topics:
         recs.where(F.col("topic") == t).write.mode("append").parquet(f"{root}/in/{t}")
+    # A deliberately broken record, made up for the test.
+    broken = [(topics[0], 1, 0, dt.datetime(2024, 1, 1), b'{bad"event_id": "x"}')]
+    spark.createDataFrame(broken, RECORD_SCHEMA).write.mode("append").parquet(f"{root}/in/{topics[0]}")
     job.process_all_available()
     job.stop()
     job = start()
@@ -111,6 +114,8 @@ def test_stream_equals_batch_and_restart_changes_nothing(spark):
     expected = {(r.car_plate, r.date): [tuple(e) for e in r.violations] for r in daily_ops.daily_sets(batch.violations).collect()}
     got = {(r.car_plate, r.date): [tuple(e) for e in r.violations] for r in job.store.read().collect()}
     assert got == expected
+    quarantined = [(r.topic, r.partition, r.reason) for r in spark.read.parquet(paths.quarantine).collect()]
+    assert quarantined == [(topics[0], 1, "corrupt")]
     unmatched = spark.read.parquet(paths.unmatched_log).count()
     assert unmatched == batch.unmatched.count() == 14
     cols = ["car_plate", "violation_type", "camera_id_start", "camera_id_end", "timestamp_start", "timestamp_end", "speed_reading"]

@@ -96,7 +96,13 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read one Parquet table `<tables_dir>/<name>.parquet`."""
+    """Read one Parquet table `<tables_dir>/<name>.parquet`.
+
+    All times in the tables are UTC and zone-less text is read as UTC, so the
+    session time zone is pinned to UTC for the jobs that read them.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -11,7 +11,9 @@ one `foreachBatch` sink, the only writer of the daily store, which
 2. upserts them into the daily store (with retries; idempotent), and
 3. writes unmatched start sightings to the unmatched log.
 
-The batch is counted once per kind, and empty parts write nothing.
+The batch is counted once per kind, and empty parts write nothing. A
+stateless side query writes records that yield no sighting to their own
+quarantine table; both queries start, step and stop together.
 
 The join needs a constant event-time bound to evict state: the largest
 segment budget (plus one second) is fixed when the query starts, and the
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velocam.operators import detect
+from velocam.sources.messages import quarantined_records
 from velocam.sources.store import DailyStore
 from velocam.streaming.sinks import DailyStoreSink, RetryingBatchWriter, write_batch_partition
 from velocam.streaming.sources import watermarked_sightings
@@ -49,6 +52,15 @@ _FLAT = ["car_plate", "violation_type", "camera_id_start", "camera_id_end", "tim
 _QUERY_NAMES = {"INSTANTANEOUS": "instant_speed", "AVERAGE": "average_speed"}
 
 
+def quarantine_stream(streams: dict) -> DataFrame:
+    """Records of every topic that yield no sighting, with the reason."""
+    parts = [quarantined_records(df) for _, df in sorted(streams.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def stream_bound_us(topo: detect.Topology) -> int:
     return int(topo.max_budget_us) + EVICTION_SLACK_US
 
@@ -161,6 +173,7 @@ class EnforcementJob:
     write_daily: object = None
     state_partitions: int | None = None
     query: StreamingQuery | None = field(default=None, init=False)
+    quarantine_query: StreamingQuery | None = field(default=None, init=False)
 
     def start(self) -> "EnforcementJob":
         """Start (or resume from its checkpoint) the enforcement query.
@@ -181,14 +194,23 @@ class EnforcementJob:
         if self.trigger:
             writer = writer.trigger(**self.trigger)
         self.query = start_with_partitions(self.spark, writer, self.state_partitions)
+        self.quarantine_query = start_append_query(
+            quarantine_stream(self.streams),
+            self.paths.quarantine,
+            f"{self.paths.checkpoint}/{self.query_name}_quarantine",
+            f"{self.query_name}_quarantine",
+            self.trigger,
+        )
         return self
 
     def process_all_available(self) -> None:
         self.query.processAllAvailable()
+        self.quarantine_query.processAllAvailable()
 
     def stop(self) -> None:
-        if self.query is not None and self.query.isActive:
-            self.query.stop()
+        for q in (self.query, self.quarantine_query):
+            if q is not None and q.isActive:
+                q.stop()
 
     def run(self) -> None:
         """Run until any query of the session ends, then stop them all."""
