@@ -3,7 +3,6 @@
 import datetime as dt
 import itertools
 
-import pytest
 from pyspark.sql import functions as F
 
 from velocam.operators import daily as daily_ops

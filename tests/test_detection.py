@@ -4,7 +4,6 @@ duplicates, unknown cameras and midnight."""
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from fixtures import cameras_df, records_df
 from velocam.operators import cameras as cam_ops

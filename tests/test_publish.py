@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from velocam.plans import jobs, queries
-from velocam.schemas import RECORD_SCHEMA
 from velocam.session import scratch_path
 from velocam.sources.messages import decode_records
 

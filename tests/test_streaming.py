@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import GOLDEN_EVENTS, cameras_df, message, records_df
+from fixtures import cameras_df, message, records_df
 from velocam.operators import daily as daily_ops
 from velocam.operators import detect
 from velocam.plans.detection import detect_all

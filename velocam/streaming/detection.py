@@ -256,6 +256,25 @@ def start_append_query(
     return start_with_partitions(df.sparkSession, writer, state_partitions)
 
 
+def start_log_merge(
+    log_stream: DataFrame,
+    store: DailyStore,
+    checkpoint: str,
+    quarantine_path: str | None = None,
+    write=None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Merge a stream of flat violation rows into the daily store, one
+    micro-batch at a time: invalid rows to the quarantine table, valid ones
+    into the dates they touch, with retries (`write` replaces the retrying
+    daily sink)."""
+    sink = write or RetryingBatchWriter(DailyStoreSink(store, quarantine_path))
+    writer = log_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def start_complete_table(df: DataFrame, path: str, checkpoint: str, name: str) -> StreamingQuery:
     """Keep a streaming aggregate's full result in a Parquet table."""
 
