@@ -272,3 +272,128 @@ def all_violations(instant: DataFrame, average: DataFrame) -> DataFrame:
 def pairs_output(pairs: DataFrame) -> DataFrame:
     """The public columns of the pair table."""
     return pairs.select(*PAIRS_COLUMNS)
+
+
+# --- single-pass detection --------------------------------------------------
+
+
+def camera_roles(topo: Topology) -> DataFrame:
+    """Per camera: its limit, the segment it starts and the one it ends.
+
+    A camera starts at most one segment and ends at most one (ids are unique
+    and adjacency is within a road), so this stays one row per camera.
+    """
+    seg = topo.segments
+    as_start = seg.select(
+        F.col("camera_id_start").alias("camera_id"),
+        F.col("camera_id_end").alias("next_camera"),
+        "distance_km",
+        F.col("budget_us").alias("start_budget_us"),
+        F.col("bucket_us").alias("start_bucket_us"),
+    )
+    as_end = seg.select(
+        F.col("camera_id_end").alias("camera_id"),
+        F.col("budget_us").alias("end_budget_us"),
+        F.col("bucket_us").alias("end_bucket_us"),
+    )
+    roles = topo.limits.join(as_start, "camera_id", "full_outer").join(as_end, "camera_id", "full_outer")
+    return F.broadcast(roles) if topo.n_cameras <= MAX_BROADCAST_ROWS else roles
+
+
+INSTANT_BUCKET_US = 60_000_000
+
+
+def role_rows(sightings: DataFrame, topo: Topology) -> DataFrame:
+    """Each sighting once per role it plays, from one pass over the input:
+    'I' when faster than its camera's limit, 'S' at a segment's start camera
+    (keyed by the next camera and its bucket), 'E' at a segment's end camera
+    (its own bucket, plus the previous one when within one budget of the
+    bucket's start). Columns car_plate, key_camera, bucket identify the
+    group a row meets its partners in."""
+    base = sightings.select(
+        "car_plate",
+        "camera_id",
+        "event_time",
+        "speed_reading",
+        "producer_id",
+        "processing_time",
+        F.unix_micros("event_time").alias("us"),
+    ).join(camera_roles(topo), "camera_id", "inner")
+
+    def role(name, key, bucket):
+        return F.struct(F.lit(name).alias("role"), key.cast("int").alias("key_camera"), bucket.alias("bucket"))
+
+    end_bucket = _floor_div("us", "end_bucket_us")
+    candidates = F.array(
+        F.when(F.col("speed_reading") > F.col("speed_limit"), role("I", F.col("camera_id"), F.floor(F.col("us") / INSTANT_BUCKET_US))),
+        F.when(F.col("next_camera").isNotNull(), role("S", F.col("next_camera"), _floor_div("us", "start_bucket_us"))),
+        F.when(F.col("end_budget_us") > 1, role("E", F.col("camera_id"), end_bucket)),
+        F.when(
+            (F.col("end_budget_us") > 1) & F.expr("pmod(us, end_bucket_us) < end_budget_us"),
+            role("E", F.col("camera_id"), end_bucket - F.lit(1)),
+        ),
+    )
+    return base.select("*", F.explode(F.filter(candidates, lambda r: r.isNotNull())).alias("r")).select(
+        "r.role", "r.key_camera", "r.bucket", *base.columns
+    )
+
+
+def detect_single_pass(sightings: DataFrame, topo: Topology):
+    """(pairs, instant) from one scan: role rows are shuffled once by
+    (plate, key camera, bucket); both join sides and the instantaneous rows
+    read that one exchange."""
+    exchanged = role_rows(sightings, topo).repartition("car_plate", "key_camera", "bucket")
+    # A one-row generator above the exchange keeps the role filters from
+    # being pushed beneath it, so all three consumers share one exchange.
+    shared = exchanged.select(F.explode(F.array(F.struct(*exchanged.columns))).alias("x")).select("x.*")
+    instant = shared.where(F.col("role") == "I").select(
+        "car_plate",
+        F.lit("INSTANTANEOUS").alias("violation_type"),
+        F.col("camera_id").alias("camera_id_start"),
+        F.col("camera_id").alias("camera_id_end"),
+        F.col("event_time").alias("timestamp_start"),
+        F.col("event_time").alias("timestamp_end"),
+        "speed_reading",
+    )
+    starts = shared.where(F.col("role") == "S").select(
+        F.col("car_plate").alias("s_plate"),
+        F.col("key_camera").alias("s_next"),
+        F.col("bucket").alias("s_bucket"),
+        F.col("camera_id").alias("s_camera"),
+        F.col("event_time").alias("s_time"),
+        F.col("speed_reading").alias("s_speed"),
+        F.col("producer_id").alias("s_producer"),
+        F.col("processing_time").alias("s_processing"),
+        F.col("distance_km").alias("s_distance"),
+        F.col("start_budget_us").alias("s_budget"),
+        F.col("us").alias("s_us"),
+    )
+    ends = shared.where(F.col("role") == "E").select(
+        F.col("car_plate").alias("e_plate"),
+        F.col("key_camera").alias("e_camera"),
+        F.col("bucket").alias("e_bucket"),
+        F.col("event_time").alias("e_time"),
+        F.col("speed_reading").alias("e_speed"),
+        F.col("us").alias("e_us"),
+    )
+    gap = F.col("e_us") - F.col("s_us")
+    cond = (
+        (F.col("s_plate") == F.col("e_plate"))
+        & (F.col("s_next") == F.col("e_camera"))
+        & (F.col("s_bucket") == F.col("e_bucket"))
+        & (gap > 0)
+        & (gap < F.col("s_budget"))
+    )
+    pairs = starts.join(ends, cond, "left_outer").select(
+        F.col("s_plate").alias("car_plate"),
+        F.col("s_camera").alias("camera_id_start"),
+        F.col("e_camera").alias("camera_id_end"),
+        F.col("s_time").alias("timestamp_start"),
+        F.col("e_time").alias("timestamp_end"),
+        F.col("s_speed").alias("speed_start"),
+        F.col("e_speed").alias("speed_end"),
+        F.col("s_producer").alias("producer_id"),
+        F.col("s_processing").alias("processing_time"),
+        F.col("s_distance").alias("distance_km"),
+    )
+    return pairs, instant

@@ -82,7 +82,7 @@ def segment_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.segment_pairs(_sightings(spark, tables_dir), _topology(spark, tables_dir))
+    return detect_all(_sightings(spark, tables_dir), _topology(spark, tables_dir)).pairs
 
 
 def segment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
