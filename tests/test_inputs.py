@@ -207,3 +207,21 @@ def test_csv_readers_bind_columns_by_name(spark, tmp_path):
         out.append(sorted((r.event_id, r.batch_id, r.speed_reading, r.producer_id) for r in accepted_lines(lines).join(feeds, "source_file").collect()))
         assert sightings.count() == 1
     assert out[0] == out[1] == [("e1", 1, 120.0, "A")]
+
+
+def test_registry_csv_keeps_misspelt_header_and_multiline_addresses(spark, tmp_path):
+    from velocam.sources.registry import read_vehicle_csv
+
+    path = tmp_path / "vehicle.csv"
+    # Made-up registry lines, one with a multi-line address.
+    _write_text(
+        path,
+        'car_plate,owner_name,owner_addr,vechicle_type,registration_date\n'
+        'ABC 1,Ana Lim,"12, Jalan Satu\nTaman Dua",Car,2021-05-05\n'
+        'ABC 1,Ana Lim,"12, Jalan Satu",car,2021-13-40\n',
+    )
+    scanned = scan_vehicle_rows(read_vehicle_csv(spark, str(path))).orderBy("line_no").collect()
+    assert [r.vehicle_type for r in scanned] == ["Car", "car"]
+    assert scanned[0].owner_addr == "12, Jalan Satu\nTaman Dua"
+    assert scanned[0].registration_date == dt.datetime(2021, 5, 5) and scanned[1].registration_date is None
+    assert scanned[0].line_no < scanned[1].line_no

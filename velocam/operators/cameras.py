@@ -23,11 +23,6 @@ class CameraTableError(ValueError):
     """The camera table breaks a rule the job depends on."""
 
 
-def bounded_broadcast(df: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only when its checked row count is small."""
-    return F.broadcast(df) if n_rows <= max_rows else df
-
-
 def camera_profile(cameras: DataFrame) -> dict:
     """One small aggregate over the camera table: size and repeated ids."""
     per_id = cameras.groupBy("camera_id").count()

@@ -115,7 +115,3 @@ def valid_stored_elements(stored: DataFrame) -> DataFrame:
         .where(element_is_valid(F.col("element")))
         .distinct()
     )
-
-
-def element_columns(prefix: str = "element"):
-    return [F.col(f"{prefix}.{n}").alias(n) for n in ELEMENT_FIELDS]

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocam.functions.timeparse import elapsed_us
+from velocam.functions.timeparse import elapsed_seconds
 from velocam.operators.cameras import (
     MAX_BROADCAST_ROWS,
     CameraTableError,
@@ -250,7 +250,7 @@ def unmatched_sightings(pairs: DataFrame) -> DataFrame:
 
 def average_speed_violations(matched: DataFrame) -> DataFrame:
     """Every matched pair as an AVERAGE violation with its mean speed (km/h)."""
-    seconds = elapsed_us("timestamp_start", "timestamp_end") / F.lit(1_000_000.0)
+    seconds = elapsed_seconds("timestamp_start", "timestamp_end")
     return matched.select(
         "car_plate",
         F.lit("AVERAGE").alias("violation_type"),

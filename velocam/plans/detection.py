@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from velocam.functions.timeparse import parse_local_datetime
 from velocam.operators import detect
-from velocam.operators.daily import daily_sets
-from velocam.sources.messages import sightings_from_records, speed_is_finite
+from velocam.sources.messages import speed_is_finite
 from velocam.sources.plate_reads import accepted_lines, with_producer
 
 
@@ -45,10 +44,6 @@ def detect_all(sightings: DataFrame, topo: detect.Topology, streaming_bound_us:
     )
 
 
-def message_sightings(records: DataFrame) -> DataFrame:
-    return sightings_from_records(records)
-
-
 def file_sightings(lines: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(sightings, quarantined lines) from CSV export lines.
 
@@ -75,7 +70,3 @@ def file_sightings(lines: DataFrame, feeds: DataFrame) -> tuple[DataFrame, DataF
         F.lit(None).cast("timestamp").alias("processing_time"),
     )
     return sightings, acc.where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
-
-
-def daily_from_violations(violations: DataFrame) -> DataFrame:
-    return daily_sets(violations)

@@ -88,13 +88,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never one handed in)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table `<tables_dir>/<name>.parquet`.
 

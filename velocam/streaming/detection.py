@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velocam.functions.timeparse import elapsed_seconds
 from velocam.operators import detect
 from velocam.sources.messages import quarantined_records
 from velocam.sources.store import DailyStore
@@ -90,7 +91,7 @@ def enforcement_stream(sightings: DataFrame, topo: detect.Topology) -> DataFrame
         F.lit(None).cast("timestamp").alias("processing_time"),
     )
     pairs = pair_stream(sightings, topo)
-    seconds = (F.unix_micros("timestamp_end") - F.unix_micros("timestamp_start")) / F.lit(1_000_000.0)
+    seconds = elapsed_seconds("timestamp_start", "timestamp_end")
     joined = pairs.select(
         F.when(F.col("camera_id_end").isNull(), F.lit("UNMATCHED")).otherwise(F.lit("AVERAGE")).alias("kind"),
         "car_plate",
