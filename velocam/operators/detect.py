@@ -13,6 +13,13 @@ end sighting is also copied into the previous bucket when it lies within one
 budget of its bucket's start. Every matching pair therefore meets in exactly
 one bucket and every start row appears once on the left side, so a single
 left outer join yields matched pairs and unmatched starts together.
+
+`detect_single_pass` is the batch form: one join with a per-camera role table
+and one generator give every sighting its roles (speeder, segment start,
+segment end), the role rows are shuffled once, and the instantaneous rows and
+both join sides read that one exchange, so each record is scanned and parsed
+once. `segment_pairs` with a constant bound is the streaming form, where the
+event-time bound lets Spark evict join state.
 """
 
 from __future__ import annotations
