@@ -147,3 +147,46 @@ def test_retrying_writer(spark):
     empty = _Flaky(0)
     RetryingBatchWriter(empty, sleep=sleeps.append)(df.limit(0), 9)
     assert empty.calls == 0
+
+
+def test_topic_watermarks(spark):
+    from velocam.streaming.reports import topic_watermarks
+
+    latest = spark.createDataFrame(
+        [("A", dt.datetime(2024, 1, 1, 8, 0, 0)), ("B", dt.datetime(2024, 1, 1, 8, 0, 32, 727272)), ("Z", dt.datetime(2024, 1, 1))],
+        "topic string, max_event_time timestamp",
+    )
+    got = {r.topic: r for r in topic_watermarks(latest, {"A": "5 seconds", "B": "11 minutes"}).collect()}
+    assert set(got) == {"A", "B"}
+    assert got["A"].delay_seconds == 5 and got["A"].watermark == dt.datetime(2024, 1, 1, 7, 59, 55)
+    assert got["B"].delay_seconds == 660 and got["B"].watermark == dt.datetime(2024, 1, 1, 7, 49, 32, 727272)
+
+
+def test_log_merge_stream_matches_one_merge(spark):
+    from velocam.operators import daily as daily_ops
+    from velocam.schemas import VIOLATION_LOG_SCHEMA
+    from velocam.sources.store import DailyStore
+
+    t0 = dt.datetime(2026, 3, 2, 10, 0, 0, 1)
+    t1 = dt.datetime(2026, 3, 2, 10, 0, 30, 2)
+    rows = [
+        (0, "instant_speed", "P 1", "INSTANTANEOUS", 1, 1, t0, t0, 120.0),
+        (0, "average_speed", "P 1", "AVERAGE", 1, 2, t0, t1, 130.0),
+        (1, "instant_speed", "P 1", "INSTANTANEOUS", 1, 1, t0, t0, 120.0),
+        (1, "instant_speed", None, "INSTANTANEOUS", 1, 1, t0, t0, 120.0),
+        (2, "instant_speed", "P 2", "INSTANTANEOUS", 3, 3, t1, t1, 99.5),
+    ]
+    root = scratch_path(spark, "test-log-merge")
+    store = DailyStore(spark, f"{root}/daily")
+    spark.createDataFrame([], VIOLATION_LOG_SCHEMA).write.parquet(f"{root}/log")
+    stream = spark.readStream.schema(VIOLATION_LOG_SCHEMA).parquet(f"{root}/log")
+    q = sd.start_log_merge(stream, store, f"{root}/_ck", quarantine_path=f"{root}/quarantine")
+    for batch in (0, 1, 2, 1):  # the last step replays batch 1's rows
+        spark.createDataFrame([r for r in rows if r[0] == batch], VIOLATION_LOG_SCHEMA).write.mode("append").parquet(f"{root}/log")
+        q.processAllAvailable()
+    q.stop()
+    log = spark.createDataFrame(rows, VIOLATION_LOG_SCHEMA)
+    once = daily_ops.merge_daily(spark.createDataFrame([], store.read().schema), daily_ops.valid_violation_rows(log))
+    as_map = lambda df: {(r.car_plate, r.date): [tuple(e) for e in r.violations] for r in df.collect()}
+    assert as_map(store.read()) == as_map(once)
+    assert [r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["car_plate", "car_plate"]
