@@ -4,7 +4,7 @@ A document is the set of its distinct word n-grams. Two documents link when
 their sets' Jaccard similarity reaches the threshold. The join never compares
 documents that have nothing decisive in common:
 
-- Equal sets are one class and take part once.
+- Equal sets are one class; each batch of documents enters a class once.
 - A *light* (small) set enumerates all its subsets of the overlap size that a
   link to any admissible partner size needs; linked light sets share one.
 - A *heavy* (large) set is cut by hash into more pieces than a linked pair can
@@ -162,17 +162,28 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str, words: int, perce
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, first, second, members, sketches, keys = [], [], [], [], [], []
-            for found in shingle_sets(batch.column(1), words):
+            nothing, chosen = np.zeros(0, np.int64), {}
+            for at, (doc_id, found) in enumerate(zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True)):
                 n = len(found)
                 sizes.append(n)
                 first.append(int(mix(found).sum().view(np.int64)) if n else 0)
                 second.append(int(mix(found ^ np.uint64(0xABCDEF)).sum().view(np.int64)) if n else 0)
                 members.append(found.view(np.int64) if n <= WHOLE_SET else None)
                 sketches.append(parity_sketch(found) if n > sketched_from else None)
-                own = subset_keys(found, percent) if 0 < n <= boundary else []
+                keys.append(nothing)
+                # Of equal sets in a batch, the one with the smallest id joins.
+                known = chosen.get((first[-1], second[-1], n))
+                if not n or doc_id is None or known and known[0] <= doc_id:
+                    continue
+                if known:
+                    keys[at], keys[known[1]] = keys[known[1]], nothing
+                    chosen[first[-1], second[-1], n] = (doc_id, at)
+                    continue
+                chosen[first[-1], second[-1], n] = (doc_id, at)
+                own = subset_keys(found, percent) if n <= boundary else []
                 if n > boundary * percent // 100:
                     own = own + list_keys(found, percent)
-                keys.append(np.concatenate(own).view(np.int64) if own else np.zeros(0, np.int64))
+                keys[at] = np.concatenate(own).view(np.int64)
             ends = np.cumsum([0, *map(len, keys)])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -275,10 +286,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = stored(describe_sets(docs, id_col, text_col, words, percent), "shingle-sets")
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    firsts = classes.where("first_id is not null").select(F.col("first_id").alias("doc_id"), *digest)
-    single = sets.join(firsts, ["doc_id", *digest], "left_semi")
 
-    entries = single.select("doc_id", F.explode("keys").alias("key"))
+    entries = sets.select("doc_id", F.explode("keys").alias("key"))
     met = entries.withColumn("uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1")
     n_blocks = F.ceil(F.col("uses") / BLOCK).cast("int")
     spread = met.withColumn("n_blocks", n_blocks).withColumn("own", F.pmod(F.xxhash64("doc_id", "key"), "n_blocks").cast("int"))
@@ -288,7 +297,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     blocks = stored(blocks.where("size(ids) > 1").select("ids").distinct().select(F.xxhash64("ids").alias("block"), "ids"), "set-blocks")
     placed = blocks.select("block", F.explode("ids").alias("doc_id"))
-    wanted = single.select("doc_id", "n_shingles", "members", "sketch").join(placed, "doc_id")
+    wanted = sets.where("size(keys) > 0").select("doc_id", "n_shingles", "members", "sketch").join(placed, "doc_id")
     found = wanted.groupBy("block").applyInPandas(lambda block: compare_block(block, percent), "a long, b long, sure boolean")
     found = stored(found.groupBy("a", "b").agg(F.max("sure").alias("sure")), "set-pairs")
 
