@@ -55,7 +55,8 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the corpus as token files and list each document's place in them."""
     path = scratch_path(spark, "token-files")
     write_token_files(read_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
-    return with_starts(token_checksums(read_tokens(spark, path))).select("doc_id", "start", "n_tokens", "ids_crc32")
+    files = read_tokens(spark, path)
+    return with_starts(token_checksums(files), files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,10 +143,11 @@ def token_checksums(files: DataFrame) -> DataFrame:
     return files.select("doc_id", "block", "n_tokens", "tokens").mapInArrow(check, "doc_id long, block int, n_tokens long, ids_crc32 long")
 
 
-def with_starts(lengths: DataFrame) -> DataFrame:
-    """Add `start`, the number of ids in all documents before a row. Files are
-    summed first; rows are then added up within their own file."""
-    totals = lengths.groupBy("block").agg(F.sum("n_tokens").alias("total"))
+def with_starts(lengths: DataFrame, files: DataFrame) -> DataFrame:
+    """Add `start`, the number of ids in all documents before a row. `files` are
+    summed first, by their lengths alone; rows are then added up within their
+    own file."""
+    totals = files.groupBy("block").agg(F.sum("n_tokens").alias("total"))
     before = totals.withColumn("before", F.sum("total").over(Window.orderBy("block")) - F.col("total")).drop("total")
     inside = Window.partitionBy("block").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summed = lengths.withColumn("upto", F.sum("n_tokens").over(inside))
