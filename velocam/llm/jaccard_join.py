@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velocam.llm.components import connected_components
-from velocam.llm.tables import stored
+from velocam.llm.tables import possibly_among, stored
 from velocam.llm.words import hash_words, mix, text_blocks, text_buffer
 
 # Sets up to this size travel whole; larger ones as a parity sketch.
@@ -296,8 +296,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.array_sort(F.collect_set("doc_id")).alias("ids")
     )
     blocks = stored(blocks.where("size(ids) > 1").select("ids").distinct().select(F.xxhash64("ids").alias("block"), "ids"), "set-blocks")
-    placed = blocks.select("block", F.explode("ids").alias("doc_id"))
-    wanted = sets.where("size(keys) > 0").select("doc_id", "n_shingles", "members", "sketch").join(placed, "doc_id")
+    placed = compared_together(blocks)
+    compared = possibly_among(
+        sets.where("size(keys) > 0").select(F.col("doc_id").alias("id"), "n_shingles", "members", "sketch"), placed.select(F.col("doc_id").alias("id"))
+    )
+    wanted = compared.withColumnRenamed("id", "doc_id").join(placed, "doc_id")
     found = wanted.groupBy("block").applyInPandas(lambda block: compare_block(block, percent), "a long, b long, sure boolean")
     found = stored(found.groupBy("a", "b").agg(F.max("sure").alias("sure")), "set-pairs")
 
@@ -312,6 +315,22 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
+def compared_together(blocks: DataFrame) -> DataFrame:
+    """`block` and `doc_id` for the sets that are compared in one task.
+
+    Near copies meet under many keys in ever other company. Where all that hang
+    together by shared keys fit one block, they are compared once, together;
+    larger clusters are compared key by key.
+    """
+    links = blocks.select(F.col("ids")[0].alias("a"), F.explode("ids").alias("b"))
+    clusters = stored(connected_components(links), "set-clusters")
+    large = clusters.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
+    whole = clusters.join(large, "component", "left_anti").select(F.col("component").alias("block"), F.col("node").alias("doc_id"))
+    crowded = clusters.join(large, "component", "left_semi").select("node")
+    by_key = blocks.join(crowded, F.col("ids")[0] == F.col("node"), "left_semi")
+    return whole.union(by_key.select("block", F.explode("ids").alias("doc_id")))
+
+
 def settle(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
     """Keep the pairs that link by their full sets, made anew from the texts of
     the few documents concerned."""
@@ -322,7 +341,8 @@ def settle(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "items"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body")).join(ids, "id", "left_semi")
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body"))
+    texts = possibly_among(texts, ids).join(ids, "id", "left_semi")
     full = texts.mapInArrow(whole, "id long, items array<long>")
     left = full.select(F.col("id").alias("a"), F.col("items").alias("left_items"))
     right = full.select(F.col("id").alias("b"), F.col("items").alias("right_items"))
