@@ -24,9 +24,10 @@ to call, which is then settled on the full sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
-from math import ceil, comb, sqrt
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -157,7 +158,7 @@ def describe_sets(docs: DataFrame, id_col: str, text_col: str, words: int, perce
     """Size, digest, comparison form and join keys of every document's set."""
     boundary = light_boundary(percent)
     # The smallest set that can share a list with one too large to travel whole.
-    sketched_from = WHOLE_SET * percent * percent // 10_000 - 3
+    sketched_from = WHOLE_SET * percent * percent // 10_000 - 5
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -301,7 +302,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         sets.where("size(keys) > 0").select(F.col("doc_id").alias("id"), "n_shingles", "members", "sketch"), placed.select(F.col("doc_id").alias("id"))
     )
     wanted = compared.withColumnRenamed("id", "doc_id").join(placed, "doc_id")
-    found = wanted.groupBy("block").applyInPandas(lambda block: compare_block(block, percent), "a long, b long, sure boolean")
+    # Sizes of linked sets are at most one step apart on this scale.
+    step = F.floor(F.log("n_shingles") / math.log(100.2 / percent))
+    levels = F.when(F.col("whole"), F.array(step, step + 1)).otherwise(F.array(F.lit(0).cast("long")))
+    wanted = wanted.withColumn("level", F.explode(levels)).drop("whole")
+    found = wanted.groupBy("block", "level").applyInPandas(lambda block: compare_block(block, percent), "a long, b long, sure boolean")
     found = stored(found.groupBy("a", "b").agg(F.max("sure").alias("sure")), "set-pairs")
 
     links = found.where("sure").select("a", "b").union(settle(found.where("not sure"), docs, id_col, text_col, words, percent))
@@ -316,7 +321,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def compared_together(blocks: DataFrame) -> DataFrame:
-    """`block` and `doc_id` for the sets that are compared in one task.
+    """`block` and `doc_id` for the sets that are compared in one task; `whole`
+    tells that a block holds sets of any size.
 
     Near copies meet under many keys in ever other company. Where all that hang
     together by shared keys fit one block, they are compared once, together;
@@ -325,10 +331,10 @@ def compared_together(blocks: DataFrame) -> DataFrame:
     links = blocks.select(F.col("ids")[0].alias("a"), F.explode("ids").alias("b"))
     clusters = stored(connected_components(links), "set-clusters")
     large = clusters.groupBy("component").count().where(F.col("count") > BLOCK).select("component")
-    whole = clusters.join(large, "component", "left_anti").select(F.col("component").alias("block"), F.col("node").alias("doc_id"))
+    whole = clusters.join(large, "component", "left_anti").select(F.col("component").alias("block"), F.col("node").alias("doc_id"), F.lit(True).alias("whole"))
     crowded = clusters.join(large, "component", "left_semi").select("node")
     by_key = blocks.join(crowded, F.col("ids")[0] == F.col("node"), "left_semi")
-    return whole.union(by_key.select("block", F.explode("ids").alias("doc_id")))
+    return whole.union(by_key.select("block", F.explode("ids").alias("doc_id"), F.lit(False).alias("whole")))
 
 
 def settle(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
