@@ -11,9 +11,9 @@ from velocam.schemas import RECORD_SCHEMA
 
 # Three cameras 1 km apart on one road; limits 110, 110, 90 km/h.
 CAMERAS = [
-    (1, "R1", 2.157730731, 102.6601002, 152.5, 110),
-    (2, "R1", 2.162418757, 102.6524549, 153.5, 110),
-    (3, "R1", 2.167352891, 102.6449144, 154.5, 90),
+    (1, "R1", 10.25, 50.5, 152.5, 110),
+    (2, "R1", 10.26, 50.51, 153.5, 110),
+    (3, "R1", 10.27, 50.52, 154.5, 90),
 ]
 CAMERA_DDL = "camera_id int, road_id string, latitude double, longitude double, position double, speed_limit int"
 

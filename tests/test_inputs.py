@@ -170,7 +170,7 @@ def test_camera_checks(spark):
     with pytest.raises(cam_ops.CameraTableError):
         cam_ops.ordered_cameras(cams)
     point = cam_ops.cameras_with_location(cameras_df(spark)).first().location
-    assert point.type == "Point" and list(point.coordinates) == [102.6601002, 2.157730731]
+    assert point.type == "Point" and list(point.coordinates) == [50.5, 10.25]
 
 
 def test_ordered_cameras_keep_id_order(spark):

@@ -1,11 +1,14 @@
 """Queries over the shared test tables, compared with reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from fixtures import records_df
 from oracle import diff, duck_connection, duck_rows, spark_rows
 from velocam.operators.cameras import CameraTableError
 from velocam.plans import jobs, queries
 from velocam.plans import reference_sql as sql
+from velocam.sources.registry import read_vehicle_csv
 
 CASES = {
     "sighting_speed_limits": (queries.sighting_speed_limits, sql.SIGHTING_SPEED_LIMITS_SQL),
@@ -121,3 +124,23 @@ def test_batch_detection_reads_records_once(spark, sf0001):
     assert "ReusedExchange" in final
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in final
+
+
+def test_clean_records_leave_no_quarantine(spark, tmp_path):
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        clean = records_df(spark)
+        bad = clean.limit(1).withColumn("value", F.lit("{bad").cast("binary"))
+        _, first = jobs.decode_and_split(spark, clean.union(bad), str(tmp_path))
+        assert first.count() == 1
+        sightings, quarantine = jobs.decode_and_split(spark, clean, str(tmp_path))
+        assert quarantine.count() == 0 and sightings.count() == clean.count()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+
+
+def test_registry_csv_keeps_doubled_quotes(spark, tmp_path):
+    # A made-up address with quotes and a comma.
+    (tmp_path / "v.csv").write_text('car_plate,owner_addr,vechicle_type\nABC 1,"12 ""Rose"", Lane",CAR\n')
+    row = read_vehicle_csv(spark, str(tmp_path / "v.csv")).first()
+    assert (row.owner_addr, row.vechicle_type) == ('12 "Rose", Lane', "CAR")

@@ -74,7 +74,8 @@ def reset_daily_store(spark: SparkSession, tables_dir: str, out_dir: str | None
     with an empty table of the daily schema. Checkpoints are not touched."""
     out = _out(spark, out_dir, "daily-reset")
     store = DailyStore(spark, f"{out}/daily")
-    store.restore(read_table(spark, tables_dir, "violation_days"))
+    if not store.exists():
+        store.restore(read_table(spark, tables_dir, "violation_days"))
     store.reset()
     return store.read()
 
@@ -89,12 +90,13 @@ def decode_and_split(spark: SparkSession, records: DataFrame, out: str) -> tuple
     table rather than from the raw records."""
     decoded = decode_records(records).withColumn("reason", quarantine_reason())
     kind = F.when(F.col("reason").isNull(), F.lit("sighting")).otherwise(F.lit("quarantine"))
-    decoded.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind").parquet(f"{out}/decoded")
-    sightings = spark.read.parquet(f"{out}/decoded/kind=sighting")
-    quarantine = spark.read.parquet(f"{out}/decoded/kind=quarantine").select(
-        "topic", "partition", "offset", "reason"
-    )
-    return sightings, quarantine
+    split = decoded.withColumn("kind", kind)
+    # Static overwrite: a kind without rows this time keeps none of the last.
+    writer = split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("kind")
+    writer.parquet(f"{out}/decoded")
+    written = spark.read.schema(split.schema).parquet(f"{out}/decoded")
+    quarantine = written.where("kind = 'quarantine'").select("topic", "partition", "offset", "reason")
+    return written.where("kind = 'sighting'").drop("kind"), quarantine
 
 
 def detect_violations_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,12 +134,13 @@ def backfill_daily_from_files(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def merge_violation_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the flat violation log into the daily store (restored from
-    `violation_days`): invalid log rows are quarantined and only the dates the
-    log touches are rewritten."""
+    """Upsert the flat violation log into the daily store: invalid log rows are
+    quarantined and only the dates the log touches are rewritten. A store that
+    does not exist yet is first loaded from `violation_days`."""
     out = _out(spark, out_dir, "daily-merge")
     store = DailyStore(spark, f"{out}/daily")
-    store.restore(read_table(spark, tables_dir, "violation_days"))
+    if not store.exists():
+        store.restore(read_table(spark, tables_dir, "violation_days"))
     log = read_table(spark, tables_dir, "violation_log")
     replace_table(daily_ops.quarantine_violation_rows(log), f"{out}/log_quarantine")
     store.merge_batch(daily_ops.valid_violation_rows(log))

@@ -17,7 +17,7 @@ from velocam.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, RECORD_SCHEMA
 
 _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 DECODED_COLUMNS = (
     ["topic", "partition", "offset", "corrupt"]

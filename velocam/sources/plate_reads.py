@@ -62,7 +62,7 @@ def with_producer(accepted: DataFrame, feeds: DataFrame) -> DataFrame:
 def read_event_csv(spark, path: str) -> DataFrame:
     """Read headed event CSVs as strings, bound by column name, with the file
     name and a scan-time line order."""
-    df = spark.read.option("header", True).csv(path)
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
     return df.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1)).withColumn(
         "line_no", F.monotonically_increasing_id()
     )

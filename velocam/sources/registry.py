@@ -30,5 +30,5 @@ def read_vehicle_csv(spark, path: str) -> DataFrame:
     `line_no` is taken from the row's position in its file, assigned at scan
     time before any shuffle (monotonic within a file).
     """
-    df = spark.read.option("header", True).option("multiLine", True).csv(path)
+    df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     return df.withColumn("line_no", F.monotonically_increasing_id())

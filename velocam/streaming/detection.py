@@ -214,12 +214,17 @@ class EnforcementJob:
                 q.stop()
 
     def run(self) -> None:
-        """Run until any query of the session ends, then stop them all."""
+        """Run until one of the job's own queries ends, then stop the other; a
+        failed query's error is raised. Other queries of the session go on."""
+        own = (self.query, self.quarantine_query)
         try:
-            self.spark.streams.awaitAnyTermination()
+            while all(q.isActive for q in own):
+                self.query.awaitTermination(1)
         finally:
-            for q in self.spark.streams.active:
-                q.stop()
+            self.stop()
+        for q in own:
+            if q.exception() is not None:
+                raise q.exception()
 
     @property
     def store(self) -> DailyStore:
