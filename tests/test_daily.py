@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from velocam.operators import daily as daily_ops
@@ -102,6 +103,36 @@ def test_store_merge_rewrites_only_touched_dates(spark):
     assert store.read().count() == 0
 
 
+def test_swap_that_died_halfway_is_finished(spark, monkeypatch):
+    """The job dies after the old partitions are gone and before the new ones
+    are there; the next one loses nothing."""
+    path = scratch_path(spark, "test-store")
+    store = DailyStore(spark, path)
+    store.restore(stored_df(spark))
+    valid = daily_ops.valid_violation_rows(log_df(spark, LOG))
+    whole = as_map(daily_ops.merge_daily(store.read(), valid))
+
+    def die(_staged):
+        store.spark.createDataFrame([], DAILY_SCHEMA).drop("date").write.mode("overwrite").parquet(f"{path}/date=2026-03-02")
+        raise RuntimeError("lost in the swap")
+
+    monkeypatch.setattr(store, "overwrite_dates", die)
+    with pytest.raises(RuntimeError):
+        store.merge_batch(valid)
+    again = DailyStore(spark, path)
+    assert as_map(again.read()) == whole
+    again.merge_batch(valid)
+    assert as_map(again.read()) == whole
+
+
+def test_replaced_dates_without_rows_are_emptied(spark):
+    store = DailyStore(spark, scratch_path(spark, "test-store"))
+    store.restore(stored_df(spark))
+    covered = spark.createDataFrame([(dt.date(2026, 3, 2),)], "date date")
+    store.replace_dates(store.read().limit(0), covered)
+    assert {r.date for r in store.read().collect()} == {dt.date(2026, 1, 5)}
+
+
 def _partitions(path):
     import pathlib
 

@@ -2,9 +2,8 @@
 
 Cameras of one road are adjacent in ascending camera_id; each camera after
 the first closes a segment with its predecessor. The camera table is a small,
-hand-kept dimension: it is checked on the driver before use (an aggregate of
-at most a few rows comes back) and broadcast only when its size is known to be
-small.
+hand-kept dimension: it is checked before use, and an error names every row at
+fault. Spark picks the way to join it by its size.
 """
 
 from __future__ import annotations
@@ -15,32 +14,22 @@ from pyspark.sql import functions as F
 from velocam.functions.packing import geojson_point
 from velocam.functions.typing import all_failures
 
-# Largest dimension (rows) joined by broadcast; beyond it the join shuffles.
-MAX_BROADCAST_ROWS = 200_000
-
 
 class CameraTableError(ValueError):
     """The camera table breaks a rule the job depends on."""
 
 
-def camera_profile(cameras: DataFrame) -> dict:
-    """One small aggregate over the camera table: size and repeated ids."""
-    per_id = cameras.groupBy("camera_id").count()
-    repeated = (F.col("count") > 1) & F.col("camera_id").isNotNull()
-    row = per_id.agg(
-        F.sum("count").alias("n_rows"),
-        F.count(F.when(repeated, 1)).alias("n_dup"),
-        F.sort_array(F.collect_list(F.when(repeated, F.col("camera_id")))).alias("dup_ids"),
-    ).first()
-    return {"n_rows": row["n_rows"] or 0, "n_dup": row["n_dup"], "dup_ids": list(row["dup_ids"] or [])[:50]}
+def repeated_ids(cameras: DataFrame) -> list[int]:
+    """Every camera_id that occurs more than once."""
+    repeated = cameras.where("camera_id is not null").groupBy("camera_id").count().where("count > 1")
+    return sorted(r.camera_id for r in repeated.collect())
 
 
-def require_unique_ids(cameras: DataFrame) -> int:
-    """Fail when a camera_id repeats; return the row count."""
-    prof = camera_profile(cameras)
-    if prof["n_dup"]:
-        raise CameraTableError(f"camera_id repeats in the camera table: {prof['dup_ids']}")
-    return prof["n_rows"]
+def require_unique_ids(cameras: DataFrame) -> None:
+    """Fail when a camera_id repeats."""
+    repeated = repeated_ids(cameras)
+    if repeated:
+        raise CameraTableError(f"camera_id repeats in the camera table: {repeated}")
 
 
 def ordered_cameras(cameras: DataFrame) -> DataFrame:
@@ -89,6 +78,14 @@ def segment_problem(r) -> str:
     return ""
 
 
+def require_usable(segments: DataFrame) -> None:
+    """Fail when a segment has a null position or no positive end limit."""
+    usable = F.col("position_start").isNotNull() & F.col("position_end").isNotNull() & (F.col("speed_limit") > 0)
+    bad = segments.where(~F.coalesce(usable, F.lit(False))).collect()
+    if bad:
+        raise CameraTableError("segments without positions or a positive end limit: " + ", ".join(map(segment_problem, bad)))
+
+
 def camera_segments(cameras: DataFrame) -> DataFrame:
     """Road segments between adjacent cameras with length and time budget.
 
@@ -98,17 +95,7 @@ def camera_segments(cameras: DataFrame) -> DataFrame:
     """
     require_unique_ids(cameras)
     seg = segment_rows(cameras)
-    rule = (
-        F.col("position_start").isNull()
-        | F.col("position_end").isNull()
-        | F.col("speed_limit").isNull()
-        | (F.col("speed_limit") <= 0)
-    )
-    bad = seg.where(rule).limit(50).collect()
-    if bad:
-        raise CameraTableError(
-            "segments without positions or a positive end limit: " + ", ".join(map(segment_problem, bad))
-        )
+    require_usable(seg)
     return seg.select(
         "road_id", "camera_id_start", "camera_id_end", "distance_km", "speed_limit", "budget_seconds", "budget_us"
     )
@@ -154,22 +141,18 @@ def validate_cameras(cameras: DataFrame) -> DataFrame:
 
 def check_camera_load(cameras: DataFrame) -> None:
     """Fail, naming the rows, when any camera row is incomplete or repeated."""
-    incomplete = (
-        cameras.where(
-            F.col("camera_id").isNull()
-            | F.col("latitude").isNull()
-            | F.col("longitude").isNull()
-            | F.col("position").isNull()
-            | F.col("speed_limit").isNull()
-        )
-        .limit(50)
-        .collect()
-    )
-    prof = camera_profile(cameras)
+    incomplete = cameras.where(
+        F.col("camera_id").isNull()
+        | F.col("latitude").isNull()
+        | F.col("longitude").isNull()
+        | F.col("position").isNull()
+        | F.col("speed_limit").isNull()
+    ).collect()
+    repeated = repeated_ids(cameras)
     problems = []
     if incomplete:
         problems.append("incomplete rows: " + "; ".join(str(r.asDict()) for r in incomplete))
-    if prof["n_dup"]:
-        problems.append(f"repeated camera_id: {prof['dup_ids']}")
+    if repeated:
+        problems.append(f"repeated camera_id: {repeated}")
     if problems:
         raise CameraTableError("camera table not loaded; " + " | ".join(problems))

@@ -14,12 +14,9 @@ budget of its bucket's start. Every matching pair therefore meets in exactly
 one bucket and every start row appears once on the left side, so a single
 left outer join yields matched pairs and unmatched starts together.
 
-`detect_single_pass` is the batch form: one join with a per-camera role table
-and one generator give every sighting its roles (speeder, segment start,
-segment end), the role rows are shuffled once, and the instantaneous rows and
-both join sides read that one exchange, so each record is scanned and parsed
-once. `segment_pairs` with a constant bound is the streaming form, where the
-event-time bound lets Spark evict join state.
+Each side is shuffled by a plain join, so Spark can split the partitions of a
+plate that is seen far more often than others. A constant bound on the gap
+makes `segment_pairs` fit for streams, where it lets Spark evict join state.
 """
 
 from __future__ import annotations
@@ -31,15 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocam.functions.timeparse import elapsed_seconds
-from velocam.operators.cameras import (
-    MAX_BROADCAST_ROWS,
-    CameraTableError,
-    camera_profile,
-    camera_segments,
-    segment_problem,
-    segment_rows,
-)
+from velocam.operators.cameras import CameraTableError, require_unique_ids, require_usable, segment_rows
 from velocam.schemas import PAIRS_COLUMNS, UNMATCHED_COLUMNS
+from velocam.session import scratch_path
 
 BUCKET_FACTOR = 4
 
@@ -58,83 +49,37 @@ VIOLATION_COLUMNS = [
 class Topology:
     """Checked snapshot of the camera table used by one detection plan."""
 
-    limits: DataFrame  # camera_id, speed_limit (broadcast when small)
+    limits: DataFrame  # camera_id, speed_limit
     segments: DataFrame | None  # camera_id_start, camera_id_end, distance_km, budget_us, bucket_us
     max_budget_us: int
-    n_cameras: int
 
 
 def prepare_topology(cameras: DataFrame, with_segments: bool = True, bucket_factor: int = BUCKET_FACTOR) -> Topology:
-    """Validate the camera table and snapshot limits and segments.
+    """Check the camera table and keep a snapshot of its limits and segments.
 
     Fails on a repeated camera_id; with segments, also on a non-positive limit
-    and on segments lacking positions or an end limit. One job pairs every
-    camera with its predecessor on the road; at most MAX_BROADCAST_ROWS + 1
-    rows come back. Within that bound the checked snapshot is re-created as
-    local relations that Spark broadcasts; a larger table stays distributed
-    and is joined by shuffle.
+    and on segments lacking positions or an end limit. The snapshot is a table
+    in the shared folder: a live job keeps it while the camera table changes,
+    and Spark knows its size and picks the join by it.
     """
-    # One job: every camera with its predecessor on the road, bounded.
-    rows = segment_rows(cameras, keep_first=True).limit(MAX_BROADCAST_ROWS + 1).collect()
-    n = len(rows)
-    if n > MAX_BROADCAST_ROWS:
-        return _distributed_topology(cameras, with_segments, bucket_factor, cameras.count())
+    require_unique_ids(cameras)
     spark = cameras.sparkSession
-    ids = [r.camera_id_end for r in rows if r.camera_id_end is not None]
-    seen: set = set()
-    dups = sorted({i for i in ids if i in seen or seen.add(i)})
-    if dups:
-        raise CameraTableError(f"camera_id repeats in the camera table: {dups[:50]}")
-    limits = spark.createDataFrame(
-        [(r.camera_id_end, r.speed_limit) for r in rows if r.camera_id_end is not None],
-        "camera_id int, speed_limit int",
-    )
-    if not with_segments:
-        return Topology(F.broadcast(limits), None, 0, n)
-    nonpos = [r.camera_id_end for r in rows if r.speed_limit is not None and r.speed_limit <= 0]
-    if nonpos:
-        raise CameraTableError(f"non-positive speed_limit at cameras {nonpos[:50]}")
-    seg_rows = [r for r in rows if r.camera_id_start is not None]
-    bad = [r for r in seg_rows if segment_problem(r)]
-    if bad:
-        raise CameraTableError("segments without positions or a positive end limit: " + ", ".join(map(segment_problem, bad)))
-    segments = spark.createDataFrame(
-        [
-            (r.camera_id_start, r.camera_id_end, r.distance_km, r.budget_us, max(r.budget_us, 1) * bucket_factor)
-            for r in seg_rows
-        ],
-        _SEGMENT_SCHEMA,
-    )
-    max_budget = max([r.budget_us for r in seg_rows], default=0)
-    return Topology(F.broadcast(limits), F.broadcast(segments), int(max_budget), n)
-
-
-_SEGMENT_SCHEMA = "camera_id_start int, camera_id_end int, distance_km double, budget_us bigint, bucket_us bigint"
-
-
-def _segments_for_join(seg: DataFrame, bucket_factor: int) -> DataFrame:
-    return seg.select(
-        "camera_id_start",
-        "camera_id_end",
-        "distance_km",
-        "budget_us",
-        (F.greatest(F.col("budget_us"), F.lit(1)) * F.lit(bucket_factor)).cast("bigint").alias("bucket_us"),
-    )
-
-
-def _distributed_topology(cameras: DataFrame, with_segments: bool, bucket_factor: int, n: int) -> Topology:
-    prof = camera_profile(cameras)
-    if prof["n_dup"]:
-        raise CameraTableError(f"camera_id repeats in the camera table: {prof['dup_ids']}")
-    limits = cameras.where(F.col("camera_id").isNotNull()).select("camera_id", "speed_limit")
+    bucket = (F.greatest("budget_us", F.lit(1)) * bucket_factor).alias("bucket_us")
+    rows = segment_rows(cameras, keep_first=True).select("*", bucket)
+    path = scratch_path(spark, "camera-snapshot")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    limits = rows.where("camera_id_end is not null").select(F.col("camera_id_end").alias("camera_id"), "speed_limit")
     if not with_segments:
-        return Topology(limits, None, 0, n)
-    nonpos = cameras.where(F.col("speed_limit") <= 0).select("camera_id").limit(50).collect()
-    if nonpos:
-        raise CameraTableError(f"non-positive speed_limit at cameras {[r.camera_id for r in nonpos]}")
-    seg = _segments_for_join(camera_segments(cameras), bucket_factor)
-    max_budget = seg.agg(F.max("budget_us")).first()[0] or 0
-    return Topology(limits, seg, int(max_budget), n)
+        return Topology(limits, None, 0)
+    lawless = limits.where("speed_limit <= 0").orderBy("camera_id").collect()
+    if lawless:
+        raise CameraTableError(f"non-positive speed_limit at cameras {[r.camera_id for r in lawless]}")
+    segments = rows.where("camera_id_start is not null")
+    require_usable(segments)
+    longest = segments.agg(F.max("budget_us")).first()[0] or 0
+    columns = ["camera_id_start", "camera_id_end", "distance_km", "budget_us", "bucket_us"]
+    return Topology(limits, segments.select(*columns), int(longest))
 
 
 def with_speed_limits(sightings: DataFrame, topo: Topology) -> DataFrame:
@@ -279,128 +224,3 @@ def all_violations(instant: DataFrame, average: DataFrame) -> DataFrame:
 def pairs_output(pairs: DataFrame) -> DataFrame:
     """The public columns of the pair table."""
     return pairs.select(*PAIRS_COLUMNS)
-
-
-# --- single-pass detection --------------------------------------------------
-
-
-def camera_roles(topo: Topology) -> DataFrame:
-    """Per camera: its limit, the segment it starts and the one it ends.
-
-    A camera starts at most one segment and ends at most one (ids are unique
-    and adjacency is within a road), so this stays one row per camera.
-    """
-    seg = topo.segments
-    as_start = seg.select(
-        F.col("camera_id_start").alias("camera_id"),
-        F.col("camera_id_end").alias("next_camera"),
-        "distance_km",
-        F.col("budget_us").alias("start_budget_us"),
-        F.col("bucket_us").alias("start_bucket_us"),
-    )
-    as_end = seg.select(
-        F.col("camera_id_end").alias("camera_id"),
-        F.col("budget_us").alias("end_budget_us"),
-        F.col("bucket_us").alias("end_bucket_us"),
-    )
-    roles = topo.limits.join(as_start, "camera_id", "full_outer").join(as_end, "camera_id", "full_outer")
-    return F.broadcast(roles) if topo.n_cameras <= MAX_BROADCAST_ROWS else roles
-
-
-INSTANT_BUCKET_US = 60_000_000
-
-
-def role_rows(sightings: DataFrame, topo: Topology) -> DataFrame:
-    """Each sighting once per role it plays, from one pass over the input:
-    'I' when faster than its camera's limit, 'S' at a segment's start camera
-    (keyed by the next camera and its bucket), 'E' at a segment's end camera
-    (its own bucket, plus the previous one when within one budget of the
-    bucket's start). Columns car_plate, key_camera, bucket identify the
-    group a row meets its partners in."""
-    base = sightings.select(
-        "car_plate",
-        "camera_id",
-        "event_time",
-        "speed_reading",
-        "producer_id",
-        "processing_time",
-        F.unix_micros("event_time").alias("us"),
-    ).join(camera_roles(topo), "camera_id", "inner")
-
-    def role(name, key, bucket):
-        return F.struct(F.lit(name).alias("role"), key.cast("int").alias("key_camera"), bucket.alias("bucket"))
-
-    end_bucket = _floor_div("us", "end_bucket_us")
-    candidates = F.array(
-        F.when(F.col("speed_reading") > F.col("speed_limit"), role("I", F.col("camera_id"), F.floor(F.col("us") / INSTANT_BUCKET_US))),
-        F.when(F.col("next_camera").isNotNull(), role("S", F.col("next_camera"), _floor_div("us", "start_bucket_us"))),
-        F.when(F.col("end_budget_us") > 1, role("E", F.col("camera_id"), end_bucket)),
-        F.when(
-            (F.col("end_budget_us") > 1) & F.expr("pmod(us, end_bucket_us) < end_budget_us"),
-            role("E", F.col("camera_id"), end_bucket - F.lit(1)),
-        ),
-    )
-    return base.select("*", F.explode(F.filter(candidates, lambda r: r.isNotNull())).alias("r")).select(
-        "r.role", "r.key_camera", "r.bucket", *base.columns
-    )
-
-
-def detect_single_pass(sightings: DataFrame, topo: Topology):
-    """(pairs, instant) from one scan: role rows are shuffled once by
-    (plate, key camera, bucket); both join sides and the instantaneous rows
-    read that one exchange."""
-    exchanged = role_rows(sightings, topo).repartition("car_plate", "key_camera", "bucket")
-    # A one-row generator above the exchange keeps the role filters from
-    # being pushed beneath it, so all three consumers share one exchange.
-    shared = exchanged.select(F.explode(F.array(F.struct(*exchanged.columns))).alias("x")).select("x.*")
-    instant = shared.where(F.col("role") == "I").select(
-        "car_plate",
-        F.lit("INSTANTANEOUS").alias("violation_type"),
-        F.col("camera_id").alias("camera_id_start"),
-        F.col("camera_id").alias("camera_id_end"),
-        F.col("event_time").alias("timestamp_start"),
-        F.col("event_time").alias("timestamp_end"),
-        "speed_reading",
-    )
-    starts = shared.where(F.col("role") == "S").select(
-        F.col("car_plate").alias("s_plate"),
-        F.col("key_camera").alias("s_next"),
-        F.col("bucket").alias("s_bucket"),
-        F.col("camera_id").alias("s_camera"),
-        F.col("event_time").alias("s_time"),
-        F.col("speed_reading").alias("s_speed"),
-        F.col("producer_id").alias("s_producer"),
-        F.col("processing_time").alias("s_processing"),
-        F.col("distance_km").alias("s_distance"),
-        F.col("start_budget_us").alias("s_budget"),
-        F.col("us").alias("s_us"),
-    )
-    ends = shared.where(F.col("role") == "E").select(
-        F.col("car_plate").alias("e_plate"),
-        F.col("key_camera").alias("e_camera"),
-        F.col("bucket").alias("e_bucket"),
-        F.col("event_time").alias("e_time"),
-        F.col("speed_reading").alias("e_speed"),
-        F.col("us").alias("e_us"),
-    )
-    gap = F.col("e_us") - F.col("s_us")
-    cond = (
-        (F.col("s_plate") == F.col("e_plate"))
-        & (F.col("s_next") == F.col("e_camera"))
-        & (F.col("s_bucket") == F.col("e_bucket"))
-        & (gap > 0)
-        & (gap < F.col("s_budget"))
-    )
-    pairs = starts.join(ends, cond, "left_outer").select(
-        F.col("s_plate").alias("car_plate"),
-        F.col("s_camera").alias("camera_id_start"),
-        F.col("e_camera").alias("camera_id_end"),
-        F.col("s_time").alias("timestamp_start"),
-        F.col("e_time").alias("timestamp_end"),
-        F.col("s_speed").alias("speed_start"),
-        F.col("e_speed").alias("speed_end"),
-        F.col("s_producer").alias("producer_id"),
-        F.col("s_processing").alias("processing_time"),
-        F.col("s_distance").alias("distance_km"),
-    )
-    return pairs, instant

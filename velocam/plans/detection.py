@@ -25,15 +25,11 @@ class Detection:
 def detect_all(sightings: DataFrame, topo: detect.Topology, streaming_bound_us: int | None = None) -> Detection:
     """Instantaneous and average-speed violations plus unmatched starts.
 
-    In batch, one pass over the sightings feeds every output through one
-    shared exchange; a stream (with `streaming_bound_us`) uses the
-    two-sided join whose event-time bound lets Spark evict state.
+    `streaming_bound_us` bounds the gap of a pair, so that a stream can evict
+    join state.
     """
-    if streaming_bound_us is None:
-        pairs, instant = detect.detect_single_pass(sightings, topo)
-    else:
-        pairs = detect.segment_pairs(sightings, topo, streaming_bound_us)
-        instant = detect.instant_violations(sightings, topo)
+    pairs = detect.segment_pairs(sightings, topo, streaming_bound_us)
+    instant = detect.instant_violations(sightings, topo)
     average = detect.average_speed_violations(detect.matched_pairs(pairs))
     return Detection(
         pairs=pairs,

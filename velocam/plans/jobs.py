@@ -111,7 +111,7 @@ def detect_violations_batch(spark: SparkSession, tables_dir: str, out_dir: str |
     replace_table(found.violations, f"{out}/violations")
     violations = spark.read.parquet(f"{out}/violations")
     store = DailyStore(spark, f"{out}/daily")
-    replace_table(daily_ops.daily_sets(violations), store.path, ["date"])
+    store.replace(daily_ops.daily_sets(violations))
     return store.read()
 
 
@@ -126,7 +126,7 @@ def backfill_daily_from_files(spark: SparkSession, tables_dir: str, out_dir: str
     replace_table(rejected_lines(lines).unionByName(unusable), f"{out}/lines_quarantine")
     daily = daily_ops.daily_sets(detect_all(sightings, topo).violations)
     store = DailyStore(spark, f"{out}/daily")
-    store.replace_dates(daily)
+    store.replace_dates(daily, sightings.select(F.to_date("event_time").alias("date")))
     return store.read()
 
 

@@ -89,6 +89,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_paths(spark: SparkSession, path: str) -> list[str]:
+    """What a folder holds; nothing if there is no such folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return [str(x.getPath()) for x in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def touch_path(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.create(hpath).close()
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder; only for folders that the caller has just made."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one Parquet table `<tables_dir>/<name>.parquet`.
 
@@ -100,15 +117,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_input(df, min_partitions: int | None = None):
-    """Round-robin a scan that yields fewer partitions than the session has
-    cores (a file with one large row group cannot be split), so CPU-heavy
-    parsing after it runs in parallel. A well-split input is left as is; at
-    cluster scale this adds no shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+# Set this to deal the rows of fact tables over so many partitions before they
+# are parsed. It helps where a few files with one large row group each feed many
+# cores, and costs a shuffle of the raw rows.
+INPUT_PARTITIONS = "spark.velocam.inputPartitions"
 
 
 def read_fact_table(spark: SparkSession, tables_dir: str, name: str):
-    """Read a fact table (records, lines) with the parallelism guard."""
-    return spread_input(read_table(spark, tables_dir, name))
+    """Read a table of records or lines, dealt anew if INPUT_PARTITIONS is set."""
+    rows = read_table(spark, tables_dir, name)
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return rows.repartition(int(partitions)) if partitions else rows

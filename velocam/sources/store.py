@@ -3,19 +3,21 @@
 The daily store is Parquet partitioned by date. A merge reads only the dates a
 batch touches (partition pruning), computes their new sets and swaps in
 exactly those date partitions with a dynamic partition overwrite. Re-running
-a merge is harmless: sets are distinct unions. The swap itself is not atomic
-across partitions, which is why the stream also keeps the flat violation log
-per micro-batch as the source to rebuild a date from.
+a merge is harmless: sets are distinct unions. The swap is not atomic, so the
+new partitions are first written whole to a folder beside the store. If a job
+dies during the swap, the next use of the store finishes it from there.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocam.operators.daily import merge_daily
 from velocam.schemas import DAILY_SCHEMA, VIOLATIONS_SCHEMA
-from velocam.session import path_exists
+from velocam.session import delete_path, list_paths, path_exists, touch_path
 
 DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 
@@ -48,23 +50,53 @@ class DailyStore:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        self.finish_swap()
         if not self.exists():
             return self.spark.createDataFrame([], DAILY_SCHEMA)
         return self.spark.read.schema(DAILY_SCHEMA).parquet(self.path).select(*DAILY_COLUMNS)
 
+    def replace(self, daily: DataFrame) -> None:
+        """Make `daily` the whole store."""
+        self.finish_swap()
+        replace_table(daily.select(*DAILY_COLUMNS), self.path, ["date"])
+
+    def swap_in(self, daily: DataFrame) -> list:
+        """Replace exactly the dates present in `daily` with its rows; returns
+        those dates."""
+        staged = f"{self.path}_staged/{uuid.uuid4().hex}"
+        rebalanced(daily.select(*DAILY_COLUMNS), ["date"]).write.parquet(staged)
+        dates = [r.date for r in self.spark.read.schema(DAILY_SCHEMA).parquet(staged).select("date").distinct().collect()]
+        self.overwrite_dates(staged)
+        delete_path(self.spark, staged)
+        return dates
+
+    def overwrite_dates(self, staged: str) -> None:
+        out = rebalanced(self.spark.read.schema(DAILY_SCHEMA).parquet(staged), ["date"])
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)
+
+    def finish_swap(self) -> None:
+        """Finish a swap that an earlier job began and did not end. Its staged
+        folder stays, marked as done; one that was never complete is ignored."""
+        for staged in list_paths(self.spark, f"{self.path}_staged"):
+            if path_exists(self.spark, f"{staged}/_SUCCESS") and not path_exists(self.spark, f"{staged}/_swapped"):
+                self.overwrite_dates(staged)
+                touch_path(self.spark, f"{staged}/_swapped")
+
     def reset(self) -> None:
         """Replace the store with an empty table of the daily schema."""
-        replace_table(self.spark.createDataFrame([], DAILY_SCHEMA), self.path, ["date"])
+        self.replace(self.spark.createDataFrame([], DAILY_SCHEMA))
 
     def restore(self, snapshot: DataFrame) -> None:
         """Replace the store with a snapshot, combining keys stored twice."""
-        combined = merge_daily(snapshot, self.spark.createDataFrame([], VIOLATIONS_SCHEMA))
-        replace_table(combined.select(*DAILY_COLUMNS), self.path, ["date"])
+        self.replace(merge_daily(snapshot, self.spark.createDataFrame([], VIOLATIONS_SCHEMA)))
 
-    def replace_dates(self, daily: DataFrame) -> None:
-        """Rewrite exactly the dates present in `daily` with its rows."""
-        out = rebalanced(daily.select(*DAILY_COLUMNS), ["date"])
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)
+    def replace_dates(self, daily: DataFrame, covered: DataFrame) -> None:
+        """Make `daily` the whole content of the `covered` dates (column
+        `date`); a covered date without rows in `daily` is emptied."""
+        stored = {r.date for r in self.read().select("date").distinct().join(covered, "date", "left_semi").collect()}
+        nothing = self.spark.createDataFrame([], DAILY_SCHEMA).drop("date")
+        for date in stored.difference(self.swap_in(daily)):
+            nothing.write.mode("overwrite").parquet(f"{self.path}/date={date}")
 
     def merge_batch(self, valid_violations: DataFrame) -> int:
         """Merge valid flat violations into the dates they touch.
@@ -79,10 +111,6 @@ class DailyStore:
         ]
         if not dates:
             return 0
-        stored = self.read().where(F.col("date").isin(dates)) if self.exists() else self.read()
-        merged = merge_daily(stored, valid_violations).select(*DAILY_COLUMNS)
-        # Dynamic overwrite replaces only the touched date partitions; the
-        # old files are read by this same job before the commit swaps them.
-        out = rebalanced(merged, ["date"])
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.path)
+        stored = self.read().where(F.col("date").isin(dates))
+        self.swap_in(merge_daily(stored, valid_violations))
         return len(dates)

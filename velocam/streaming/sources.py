@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from velocam.sources.messages import read_record_stream, sightings_from_records
 
-# The feed configuration names one delay per topic; it is a fixed, small
-# table, so it is checked on the driver.
-MAX_FEEDS = 10_000
-
 
 class FeedConfigError(ValueError):
     """The feed configuration is not one delay per topic."""
@@ -21,9 +17,7 @@ class FeedConfigError(ValueError):
 
 def feed_delays(feeds: DataFrame) -> dict[str, str]:
     """{topic: watermark_delay} from the feed configuration."""
-    rows = feeds.select("topic", "watermark_delay").distinct().limit(MAX_FEEDS + 1).collect()
-    if len(rows) > MAX_FEEDS:
-        raise FeedConfigError(f"more than {MAX_FEEDS} topic delays")
+    rows = feeds.select("topic", "watermark_delay").distinct().collect()
     delays: dict[str, str] = {}
     for r in rows:
         if r.topic in delays:
