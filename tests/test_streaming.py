@@ -13,6 +13,7 @@ from velocam.schemas import RECORD_SCHEMA
 from velocam.session import scratch_path
 from velocam.sources.messages import sightings_from_records
 from velocam.streaming import detection as sd
+from velocam.streaming.reports import LatenessLog, start_lateness_log
 from velocam.streaming.sinks import RetryingBatchWriter
 from velocam.streaming.sources import file_record_reader, record_streams, watermarked_sightings
 
@@ -27,6 +28,35 @@ def _land(spark, root, topic, rows, offset0):
     spark.createDataFrame(recs, RECORD_SCHEMA).write.mode("append").parquet(f"{root}/{topic}")
 
 
+def test_each_late_sighting_counts_once(spark):
+    """The middle one of three cameras ends one segment and starts the next."""
+    root = scratch_path(spark, "test-lateness")
+    for t in ("A", "B"):
+        spark.createDataFrame([], RECORD_SCHEMA).write.mode("append").parquet(f"{root}/{t}")
+    streams = record_streams(file_record_reader(spark, lambda t: f"{root}/{t}"), ["A", "B"])
+    delays = {"A": "5 seconds", "B": "10 minutes"}
+    segments = spark.createDataFrame([(1, 2), (2, 3)], "camera_id_start int, camera_id_end int")
+    log = LatenessLog(segments, delays, f"{root}/log")
+    q = start_lateness_log(watermarked_sightings(streams, delays), log, f"{root}/_ck", "lateness_fixture")
+    steps = [
+        ([("P", 2, "2024-01-01T08:00:00")], []),  # B is silent: nothing is late yet
+        ([("P", 2, "2024-01-01T07:00:00")], [("P", 1, "2024-01-01T08:00:00")]),
+        ([("P", 2, "2024-01-01T07:50:00"), ("P", 2, "2024-01-01T07:50:01"), ("P", 99, "2024-01-01T07:00:00")], []),
+        ([], [("P", 3, "2024-01-01T07:49:00")]),
+    ]
+    for n, (a_rows, b_rows) in enumerate(steps):
+        for topic, rows in (("A", a_rows), ("B", b_rows)):
+            if rows:
+                _land(spark, root, topic, rows, 100 * n)
+        q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(log.path)
+    assert {(r.topic, r.late, r.n) for r in got.groupBy("topic").agg(F.sum("n_late").alias("late"), F.sum("n_sightings").alias("n")).collect()} == {
+        ("A", 1, 5),
+        ("B", 1, 2),
+    }
+
+
 def test_watermarks_hold_back_and_drop_late_rows(spark):
     root = scratch_path(spark, "test-watermarks")
     for t in ("A", "B"):
@@ -71,8 +101,6 @@ def test_watermarks_hold_back_and_drop_late_rows(spark):
     ]
     assert step([], [("Y", 2, "2024-01-01T10:00:00")], 4) == []
     assert step([("LATE", 1, "2024-01-01T08:10:00")], [("LATE", 2, "2024-01-01T08:10:30")], 5) == []
-    dropped = sum(r[3] for r in sd.watermark_progress(q))
-    assert dropped >= 2
     assert "LATE" in {r.car_plate for r in spark.read.parquet(f"{root}/out_a").collect()}
     q.stop()
     instant_a.stop()

@@ -294,15 +294,3 @@ def start_complete_table(df: DataFrame, path: str, checkpoint: str, name: str) -
         .option("checkpointLocation", checkpoint)
         .start()
     )
-
-
-def watermark_progress(query: StreamingQuery) -> list[tuple]:
-    """Per micro-batch: (batch_id, input rows, watermark, rows the stateful
-    operators dropped for arriving behind the watermark)."""
-    rows = []
-    for p in query.recentProgress:
-        ops = p["stateOperators"] or []
-        dropped = sum(int(o["numRowsDroppedByWatermark"] or 0) for o in ops)
-        watermark = (p["eventTime"] or {}).get("watermark")
-        rows.append((int(p["batchId"]), int(p["numInputRows"]), watermark, dropped))
-    return rows
