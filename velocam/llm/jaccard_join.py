@@ -348,8 +348,8 @@ def settle(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words:
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body"))
-    texts = possibly_among(texts, ids).join(ids, "id", "left_semi")
-    full = texts.mapInArrow(whole, "id long, items array<long>")
+    # The joins below drop the few others that pass; joining here would shuffle texts.
+    full = possibly_among(texts, ids).mapInArrow(whole, "id long, items array<long>")
     left = full.select(F.col("id").alias("a"), F.col("items").alias("left_items"))
     right = full.select(F.col("id").alias("b"), F.col("items").alias("right_items"))
     shared = F.size(F.array_intersect("left_items", "right_items"))
