@@ -114,14 +114,13 @@ def test_lateness_profile(spark, sf0001):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_batch_detection_reads_records_once(spark, sf0001):
+def test_detection_reads_decoded_sightings_only(spark, sf0001):
     df = queries.all_violations(spark, sf0001)
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     final = plan.split("Initial Plan")[0]
     assert "isFinalPlan=true" in plan
-    assert final.count("camera_messages.parquet") == 1
-    assert "ReusedExchange" in final
+    assert "camera_messages.parquet" not in final and "from_json" not in final
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in final
 

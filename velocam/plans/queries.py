@@ -1,7 +1,7 @@
 """Read-only queries over a folder of tables (`<tables_dir>/<name>.parquet`).
 
-Each function takes (spark, tables_dir) and returns a DataFrame; nothing is
-written. Jobs that write tables are in `velocam.plans.jobs`.
+Each function takes (spark, tables_dir) and returns a DataFrame; no output table
+is written. Jobs that write tables are in `velocam.plans.jobs`.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from velocam.operators.batches import event_batches as batches_of
 from velocam.operators.lateness import lateness_profile
 from velocam.plans.detection import detect_all
 from velocam.schemas import PAIRS_COLUMNS
-from velocam.session import read_fact_table, read_table
+from velocam.session import read_fact_table, read_table, scratch_path
 from velocam.sources.messages import DECODED_COLUMNS, decode_records, quarantined_records, sightings_from_records
 from velocam.sources.plate_reads import accepted_lines, rejected_lines, with_producer
 from velocam.sources.registry import scan_vehicle_rows as scan_registry
@@ -27,6 +27,15 @@ def _sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sightings_from_records(read_fact_table(spark, tables_dir, "camera_messages"))
 
 
+def _stored_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sightings decoded once to a table in the shared folder, for queries that
+    read them several times."""
+    sightings = _sightings(spark, tables_dir)
+    path = scratch_path(spark, "sightings")
+    sightings.write.parquet(path)
+    return spark.read.schema(sightings.schema).parquet(path)
+
+
 def _cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "camera_sites")
 
@@ -82,7 +91,7 @@ def segment_starts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect_all(_sightings(spark, tables_dir), _topology(spark, tables_dir)).pairs
+    return detect_all(_stored_sightings(spark, tables_dir), _topology(spark, tables_dir)).pairs
 
 
 def segment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +118,7 @@ def unmatched_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instantaneous and average violations in one flat table."""
-    return detect_all(_sightings(spark, tables_dir), _topology(spark, tables_dir)).violations
+    return detect_all(_stored_sightings(spark, tables_dir), _topology(spark, tables_dir)).violations
 
 
 def detected_daily_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
