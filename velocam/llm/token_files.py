@@ -56,21 +56,30 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.normalize = self.tokenizer.normalizer.normalize_str
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.letters = _byte_letters()
         self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        text = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
-        ids = self[word] = b"".join([self.parts.get(p) or self._part(p) for p in PARTS.findall(text)])
+        plain = word.isascii()
+        text = word.lower() if plain else self.normalize(word)
+        if plain and text.isalpha():  # one part
+            ids = self.parts.get(text) or self._part(text)
+        else:
+            ids = b"".join([self.parts.get(p) or self._part(p) for p in PARTS.findall(text)])
+        self[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
         if len(self.parts) >= REMEMBERED:
             self.parts.clear()
-        written = part.encode().decode("latin-1").translate(self.letters)
-        ids = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+        plain = part.isascii() and part.isprintable()
+        written = part if plain else part.encode().decode("latin-1").translate(self.letters)
+        ids = self.parts[part] = b"".join([self.id_bytes[t.id] for t in self.model.tokenize(written)])
         return ids
 
     def encode(self, text: str) -> bytes:
