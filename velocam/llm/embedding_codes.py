@@ -31,8 +31,9 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 40) -> tuple[np.
     """Centre and projection whose signs are the code: principal directions,
     rotated until the projected sample lies close to the corners of a cube."""
     centre = sample.mean(axis=0)
-    _, _, axes = np.linalg.svd(sample - centre, full_matrices=True)
-    axes = axes[:bits].T
+    # The covariance has one row per dimension, however many vectors there are.
+    _, axes = np.linalg.eigh(np.atleast_2d(np.cov(sample, rowvar=False, bias=True)))
+    axes = axes[:, ::-1][:, :bits]
     projected = (sample - centre) @ axes
     rotation, _ = np.linalg.qr(np.random.default_rng(11).normal(size=(bits, bits)))
     for _ in range(rounds):
