@@ -4,6 +4,8 @@ texts, pages and labels here are made up for the tests."""
 import collections
 import os
 import random
+import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -166,6 +168,15 @@ def test_licenses_in_other_spellings(spark):
     assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(0, "MIT", "text", 1), (1, "Apache-2.0", "line", 1)}
 
 
+def test_licenses_with_other_line_breaks(spark):
+    mit = max((text for name, text in licenses.LICENSES if name == "MIT"), key=len)
+    line = " ".join(mit.split())
+    texts = ["Copyright (c) 2020 Someone " + line, *("Copyright 2020 Someone\n\n" + textwrap.fill(line, n) for n in (30, 72, 79, 200))]
+    texts.append(re.sub("AUTHORS OR\\s+COPYRIGHT", "AUTHORS OR\nCOPYRIGHT", texts[3]))
+    found = licenses.scan_licenses(table(spark, texts), licenses.license_digests(spark)).collect()
+    assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(i, "MIT", "text", 1) for i in range(len(texts))}
+
+
 def test_language_model_counts_and_beats_them(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
     rng = random.Random(6)
