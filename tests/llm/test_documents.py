@@ -177,6 +177,18 @@ def test_licenses_with_other_line_breaks(spark):
     assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(i, "MIT", "text", 1) for i in range(len(texts))}
 
 
+def test_complete_licenses_and_wrapped_headers(spark):
+    known = licenses.known_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0"} <= {n for n, t in known if len(t) > 1000}
+    texts = [wrapped for _, text in known for wrapped in (text, " ".join(text.split()), textwrap.fill(" ".join(text.split()), 50))]
+    found = licenses.scan_licenses(table(spark, texts), licenses.license_digests(spark)).collect()
+    assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(i, known[i // 3][0], "text", 1) for i in range(len(texts))}
+    notices = [(name, textwrap.indent(textwrap.fill(" ".join(text.split()), 60), "# ")) for name, text in licenses.LICENSES]
+    texts = [f"# Copyright 2020 Someone\n#\n{notice}\n\nimport this\n{notice}\nend" for _, notice in notices] + [notices[0][1] + " or not"]
+    found = licenses.scan_licenses(table(spark, texts), licenses.license_digests(spark)).collect()
+    assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(i, name, "line", 2) for i, (name, _) in enumerate(notices)}
+
+
 def test_language_model_counts_and_beats_them(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
     rng = random.Random(6)

@@ -10,6 +10,7 @@ its lines are broken. Only SQL functions are used.
 from __future__ import annotations
 
 import re
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -154,6 +155,8 @@ def known_texts() -> list[tuple[str, str]]:
     """All notices and licences, with and without titles, list numbers and what
     follows the terms."""
     found = list(LICENSES)
+    for file in sorted(resources.files("velocam.llm").joinpath("license_texts").iterdir(), key=lambda x: x.name):
+        found.append((file.name.removesuffix(".txt"), file.read_text("utf-8")))
     found += [(name, body[: body.index(TERMS_END) + len(TERMS_END)]) for name, body in found if TERMS_END in body]
     found += [(name, re.sub(r"(?m)^\s*\d\. ", "", body)) for name, body in found if name.startswith("BSD-")]
     return found + [(name, f"{title}\n{body}") for name, body in found for title in TITLES.get(name, ()) if len(body) > 400]
