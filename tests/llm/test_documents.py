@@ -189,6 +189,13 @@ def test_complete_licenses_and_wrapped_headers(spark):
     assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(i, name, "line", 2) for i, (name, _) in enumerate(notices)}
 
 
+def test_licenses_with_wide_gaps(spark):
+    mit = max((text for name, text in licenses.LICENSES if name == "MIT"), key=len)
+    texts = [("\n" * 9 + " " * 90).join(mit.split()), "a\nReleased" + " " * 50_000 + "under the MIT License.\nb"]
+    found = licenses.scan_licenses(table(spark, texts), licenses.license_digests(spark, licenses.LICENSES)).collect()
+    assert {(r.doc_id, r.license_id, r.scope, r.places) for r in found} == {(0, "MIT", "text", 1), (1, "MIT", "line", 1)}
+
+
 def test_language_model_counts_and_beats_them(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
     rng = random.Random(6)
