@@ -152,6 +152,20 @@ def test_articles_without_page_furniture(spark):
     assert all(got[i].startswith(f"Head {i} Fish & chips {i} More {i}") and "First" not in got[i] and "cookies" not in got[i] for i in range(14))
 
 
+def articles(spark, pages):
+    """Extracted texts of pages, given as (host, html)."""
+    rows = [(i, f"http://{host}.example/{i}", page) for i, (host, page) in enumerate(pages)]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found, key=lambda r: r.page_id)]
+
+
+def test_articles_without_article_elements(spark):
+    page = "<body><div class=k1>Varied {0} teaser {0} text</div><div class=k2><h1>Head {0}</h1><p>Body {0} of the text, long enough.<p>And {0} more of it.</div><div class=k3>Seen {0}</div>"
+    for n in (1, 2, 9):
+        wanted = [f"Head {i} Body {i} of the text, long enough. And {i} more of it." for i in range(n)]
+        assert articles(spark, [("a", page.format(i)) for i in range(n)]) == wanted
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion"
     texts = ["x " + item.upper() + " y", "so " + item.replace("brown", "brwn").replace("seven", "sevens") + " ok", item[:30], None, "", "clean text"]

@@ -5,8 +5,8 @@ text blocks, and the streams of a host are aligned one after another into a
 wrapper, a regular expression without alternatives: where two streams disagree
 on structure, the odd blocks become optional or a repeated group; where they
 disagree on words, the place becomes a text slot. Text that stays the same is
-template; the article is what fills the slots outside menus, notices and other
-page furniture.
+template. The article is the part of a page that holds most of the text in slots;
+inside it nothing is dropped for being the same elsewhere.
 """
 
 from __future__ import annotations
@@ -22,9 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pages of a host that must agree on a text before it counts as template.
-TEMPLATE_PAGES = 5
-
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|object|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
@@ -38,6 +35,9 @@ BLOCKS = frozenset(
 )
 _EMPTY = frozenset(("br", "hr"))
 _ITEMS = frozenset("p li dt dd tr td th option".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that can hold a whole article.
+_CONTAINERS = frozenset("html body main article section div center form fieldset dialog details table tbody tr td".split())
 # Elements and class, id or role words of text that is not part of an article.
 FURNITURE = frozenset("head title nav footer aside form button menu dialog fieldset".split())
 FURNITURE_WORDS = frozenset(
@@ -47,6 +47,18 @@ FURNITURE_WORDS = frozenset(
 )
 
 
+@dataclass(eq=False)
+class Element:
+    """An open element: its step in a path, whether its name or its words say
+    furniture, and how much text it holds."""
+
+    name: str
+    step: str
+    odd: bool
+    worded: bool
+    size: int = 0
+
+
 @dataclass(frozen=True)
 class Block:
     """A stretch of text, where it stands, and the share of it that is links."""
@@ -55,12 +67,13 @@ class Block:
     text: str
     linked: float
     furniture: bool
+    within: tuple[Element, ...]
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; markup may be unclosed or cut off."""
-    found: list[Block] = []
-    stack: list[tuple[str, str, bool]] = []  # element, its step in a path, furniture so far
+    found: list[tuple[str, float, tuple[Element, ...]]] = []
+    stack: list[Element] = []
     parts: list[str] = []
     linked, in_link = 0, False
 
@@ -68,7 +81,9 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append(Block(">".join(step for _, step, _ in stack), text, min(1.0, linked / len(text)), bool(stack) and stack[-1][2]))
+            found.append((text, min(1.0, linked / len(text)), tuple(stack)))
+            for element in stack:
+                element.size += len(text)
         parts.clear()
         linked = 0
 
@@ -92,21 +107,50 @@ def page_blocks(page: str) -> list[Block]:
         if name in _EMPTY:
             continue
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].name == name), None)
             if depth is not None:
                 del stack[depth:]
             continue
-        if stack and stack[-1][0] == "p" or name in _ITEMS and stack and stack[-1][0] == name:
+        if stack and stack[-1].name == "p" or name in _ITEMS and stack and stack[-1].name == name:
             stack.pop()  # a paragraph ends where the next block starts
         marks = " ".join(x for m in _MARK.finditer(token[4] or "") for x in m.groups() if x).lower()
-        inside = any(x[0] == "article" for x in stack)
-        odd = name in FURNITURE or name == "header" and not inside or not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
-        odd = odd and name not in ("html", "body", "article", "main")
-        stack.append((name, f"{name}.{marks}" if marks else name, odd or bool(stack) and stack[-1][2]))
+        inside = any(x.name == "article" for x in stack)
+        worded = not FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))
+        stack.append(Element(name, f"{name}.{marks}" if marks else name, name in FURNITURE or name == "header" and not inside, worded))
     if at < len(page):
         add(page[at:])
     flush()
-    return found
+    around = _around_article(found)
+    return [Block(">".join(x.step for x in within), text, linked, _is_furniture(within, around), within) for text, linked, within in found]
+
+
+def _around_article(found: list[tuple[str, float, tuple[Element, ...]]]) -> set[int]:
+    """The elements that hold the article, which are no furniture whatever they
+    are called: those around the longest article element, else those with the
+    main heading and nearly all text."""
+    best, around = (False, False, 0), ()
+    for _, _, within in found:
+        for depth, element in enumerate(within):
+            if element.name in ("article", "main"):
+                rank = (not element.worded, element.name == "main", element.size)
+                if rank > best:
+                    best, around = rank, within[: depth + 1]
+    if around:
+        return set(map(id, around))
+    total = sum(len(text) for text, _, within in found if not any(x.name in ("head", "title") for x in within))
+    heading = next((set(map(id, within)) for _, _, within in found if any(x.name == "h1" for x in within)), None)
+    elements = {id(x): x for _, _, within in found for x in within if x.name in _CONTAINERS}
+    return {key for key, x in elements.items() if x.size >= 0.7 * total and (heading is None or key in heading)}
+
+
+def _is_furniture(within: tuple[Element, ...], around: set[int]) -> bool:
+    inside = False
+    for x in within:
+        if id(x) in around:
+            inside = inside or x.name in ("article", "main")
+        elif x.name not in ("html", "body", "article", "main") and (x.odd or x.worded and not (inside and (x.name == "section" or x.name in _HEADINGS))):
+            return True
+    return False
 
 
 # A wrapper is a list of [path, text or None for a slot, optional, repeated].
@@ -153,17 +197,45 @@ def align(first: list[list], second: list[list]) -> list[list]:
 
 
 def template_texts(wrapper: list[list], pages: int) -> set[tuple[str, str]]:
-    """Texts that are the same on every page, if the pages differ elsewhere."""
-    fixed = {(path, text) for path, text, optional, _ in wrapper if text is not None and not optional}
-    return fixed if pages >= TEMPLATE_PAGES and any(text is None for _, text, _, _ in wrapper) else set()
+    """Texts that are the same on every page; a single page shows none."""
+    return {(path, text) for path, text, optional, _ in wrapper if text is not None and not optional} if pages > 1 else set()
 
 
 def main_text(blocks: list[Block], template: set[tuple[str, str]]) -> str:
-    """The article: its own element where the page marks one, else all running
-    text outside page furniture."""
-    kept = [b for b in blocks if not b.furniture and (b.path, b.text) not in template]
-    marked = [b for b in kept if re.search(r"(^|>)(article|main)\b", b.path)]
-    return " ".join(b.text for b in marked or kept if marked or b.linked < 0.5)
+    """All text of the part of the page that holds most of the running text in
+    slots, without the furniture inside. Text in an article or main element
+    counts more, and template text less, but neither decides alone."""
+    kept = [b for b in blocks if not b.furniture]
+    weights = {id(b): _weight(b, template) for b in kept}
+
+    def weight(some: list[Block]) -> float:
+        return sum(weights[id(b)] for b in some)
+
+    marked = False
+    for name in ("main", "article"):
+        inside = [b for b in kept if any(x.name == name for x in b.within)]
+        if inside and 2 * weight(inside) >= weight(kept):
+            kept, marked = inside, True
+    if marked:
+        return " ".join(b.text for b in kept)
+    depth = 0
+    while kept:
+        parts: dict[int, list[Block]] = {}
+        for b in kept:
+            if len(b.within) > depth and b.within[depth].name in _CONTAINERS:
+                parts.setdefault(id(b.within[depth]), []).append(b)
+        largest = max(parts.values(), key=weight, default=[])
+        # A heading beside the largest part belongs to it, except a site's name on top of every page.
+        beside = [b for b in kept if len(b.within) == depth + 1 and b.within[depth].name in _HEADINGS]
+        if any(depth > 2 or (b.path, b.text) not in template for b in beside) or 2 * weight(largest) <= weight(kept):
+            break
+        kept, depth = largest, depth + 1
+    return " ".join(b.text for b in kept if b.linked < 0.5)
+
+
+def _weight(block: Block, template: set[tuple[str, str]]) -> float:
+    marked = any(x.name in ("article", "main") for x in block.within)
+    return len(block.text) * (1.01 - block.linked) * (0.25 if (block.path, block.text) in template else 1) * (4 if marked else 1)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -202,20 +274,18 @@ def extract_articles(pages: DataFrame, id_col: str = "page_id", url_col: str = "
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^\w+://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("body"), host.alias("host"))
-    wrappers = infer_wrappers(rows).select(
-        "host", F.when((F.col("n_pages") >= TEMPLATE_PAGES), F.col("wrapper")).alias("wrapper"), "n_pages"
-    )
+    wrappers = infer_wrappers(rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str | None, set] = {None: set()}
+        known: dict[tuple[str | None, int | None], set] = {}
         for batch in batches:
             texts = []
             for body, wrapper, n in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
-                if wrapper not in known:
+                if (wrapper, n) not in known:
                     if len(known) > 10_000:
-                        known = {None: set()}
-                    known[wrapper] = template_texts(json.loads(wrapper), n)
-                texts.append(main_text(page_blocks(body or ""), known[wrapper]))
+                        known = {}
+                    known[wrapper, n] = template_texts(json.loads(wrapper), n) if wrapper else set()
+                texts.append(main_text(page_blocks(body or ""), known[wrapper, n]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     both = rows.join(wrappers, "host", "left").select("page_id", "url", "body", "wrapper", "n_pages")
