@@ -166,6 +166,12 @@ def test_articles_without_article_elements(spark):
         assert articles(spark, [("a", page.format(i)) for i in range(n)]) == wanted
 
 
+def test_articles_keep_text_that_other_pages_share(spark):
+    page = "<body><div class=ad>Buy {0}</div><div class=k>Offer {0}</div><article><h1>Weather report</h1><p>It rains all day, and all night too.</article>"
+    for n in (1, 4, 5, 9):
+        assert articles(spark, [("a", page.format(i)) for i in range(n)]) == ["Weather report It rains all day, and all night too."] * n
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion"
     texts = ["x " + item.upper() + " y", "so " + item.replace("brown", "brwn").replace("seven", "sevens") + " ok", item[:30], None, "", "clean text"]
