@@ -172,6 +172,15 @@ def test_articles_keep_text_that_other_pages_share(spark):
         assert articles(spark, [("a", page.format(i)) for i in range(n)]) == ["Weather report It rains all day, and all night too."] * n
 
 
+def test_articles_inside_elements_named_like_furniture(spark):
+    text = "<h1>Head</h1><p>Some text of the page that is long enough.</p><h2 id='related-work'>Related work</h2><section id='search'><p>Search trees.</p></section>"
+    wanted = "Head Some text of the page that is long enough. Related work Search trees."
+    comments = "<div id=comments><article class=comment>First!</article></div>"
+    pages = [f"<body><div class='page with-sidebar'><article>{text}</article>{comments}</div>", f"<body><form><nav>Menu</nav><main>{text}</main></form>"]
+    assert articles(spark, [(f"h{i}", page) for i, page in enumerate(pages)]) == [wanted] * 2
+    assert articles(spark, [("a", "<body><div class='page with-sidebar'><h1>Head</h1><p>Some text.</p></div>")]) == ["Head Some text."]
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion"
     texts = ["x " + item.upper() + " y", "so " + item.replace("brown", "brwn").replace("seven", "sevens") + " ok", item[:30], None, "", "clean text"]
