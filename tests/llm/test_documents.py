@@ -240,6 +240,22 @@ def test_language_model_counts_and_beats_them(spark, monkeypatch):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_learns_from_all_training_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_TOKENS", 1)
+    read, learn = [], language_model.learn_round
+
+    def counted(*given):
+        tokens, numbers = learn(*given)
+        read.append(tokens)
+        return tokens, numbers
+
+    monkeypatch.setattr(language_model, "learn_round", counted)
+    texts = spark.range(6000).selectExpr("concat('text ', id, repeat(' of many words', 200)) AS body")
+    vocabulary = language_model.read_vocabulary(language_model.count_tokens(texts))
+    language_model.train_cell(texts, vocabulary)
+    assert sum(read) == vocabulary.tokens == 6000 * 603 and min(read) > 0
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     ranks = folder("byte_bpe_multi_50k.tiktoken")

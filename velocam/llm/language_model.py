@@ -8,21 +8,22 @@ tells languages and word forms apart.
 
 Counts cover the whole corpus. The frequent words, whose number is bounded, go
 to every task; the rare words of each document meet their counts in a join. The
-network itself learns from a bounded sample of training documents.
+network learns from all training documents: in each round, tasks start from the
+same weights, read their share of the texts, and their weights are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velocam.llm.recurrent_cell import Cell, new_cell, score_texts, train
+from velocam.llm.recurrent_cell import Cell, Learner, new_cell, score_texts
 from velocam.llm.tables import stored
 from velocam.llm.words import hash_words, mix, text_blocks, text_buffer
 
@@ -33,9 +34,14 @@ SINGLE_WORDS, ENDINGS = 63, 32
 N_CLASSES = SINGLE_WORDS + 2 * ENDINGS + 1
 END_CLASS = N_CLASSES - 1
 END = np.uint64(0xE0D0E0D0E0D0E0D1)
-# Training documents that the network learns from, at most.
-SAMPLE_DOCUMENTS = 4_000
 WIDTH = 24
+# Times that weights are averaged, and tokens to learn from at least: a smaller
+# corpus is read repeatedly.
+ROUNDS = 6
+LEAST_TOKENS = 2_000_000
+# Tokens that a task holds while it learns.
+HELD_TOKENS = 500_000
+RATE = 0.01
 
 _MARK = np.zeros(256, bool)
 _MARK[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
@@ -131,21 +137,75 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     return Vocabulary(total, distinct, words, uses, single, class_tokens, class_words)
 
 
-def train_cell(texts: DataFrame, vocabulary: Vocabulary, sample_documents: int = SAMPLE_DOCUMENTS) -> Cell:
-    """A network fitted to a sample of the training texts by hash."""
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def train_cell(texts: DataFrame, vocabulary: Vocabulary) -> Cell:
+    """A network fitted to all training texts (`body`)."""
+    spark = texts.sparkSession
+    cell = new_cell(vocabulary.class_tokens, WIDTH)
+    if not vocabulary.tokens:
+        return cell
+    known = spark.sparkContext.broadcast(vocabulary)
+    passes = max(1.0, LEAST_TOKENS / vocabulary.tokens)
+    repeats, share = max(1, round(passes / ROUNDS)), min(1.0, passes / ROUNDS)
+    numbers = Learner(cell, END_CLASS).numbers()
+    place = F.pmod(F.xxhash64("body"), F.lit(1_000_000)) / 1_000_000
+    for step in range(ROUNDS):
+        rate = RATE * min(1.0, 2 * (1 - step / ROUNDS))
+        # The shares of all rounds follow each other around a circle, so that together they hold every text.
+        mine = texts.where(F.pmod(place - step * share, F.lit(1.0)) < share) if share < 1 else texts
+        _, numbers = learn_round(mine, known, numbers, rate, repeats)
+    return Learner(cell, END_CLASS, numbers).cell
+
+
+def learn_round(texts: DataFrame, known: Broadcast, numbers: np.ndarray, rate: float, repeats: int) -> tuple[int, np.ndarray]:
+    """Tokens read, and the learner's numbers averaged over all tasks by tokens."""
+    start = texts.sparkSession.sparkContext.broadcast(numbers)
+    learnt = texts.select("body").mapInArrow(_learner(known, start, rate, repeats), "tokens long, numbers binary")
+    sums = learnt.repartition(16).mapInArrow(_add_up, "tokens long, numbers binary").collect()
+    start.destroy()
+    tokens = sum(r["tokens"] for r in sums)
+    return tokens, sum(np.frombuffer(r["numbers"]) for r in sums) / tokens if tokens else numbers
+
+
+def _learner(known: Broadcast, start: Broadcast, rate: float, repeats: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Learns from all texts of a task; gives their tokens, and the learner's
+    numbers times these."""
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = known.value
+        learner = Learner(new_cell(vocabulary.class_tokens, WIDTH), END_CLASS, start.value)
+        held, size, total = [], 0, 0
         for batch in batches:
             for words, endings, _ in tokens_of(batch.column(0)):
-                found = vocabulary.classes(vocabulary.find(words), endings).astype(np.int16)
-                yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], pa.binary())], names=["classes"])
-
-    n = max(1, int(vocabulary.class_tokens[END_CLASS]))
-    share = min(1.0, sample_documents / n)
-    sample = texts.where(F.pmod(F.xxhash64("body"), F.lit(1_000_000)) < int(1_000_000 * share)).select("body")
-    rows = sample.mapInArrow(classify, "classes binary").collect()
-    stream = np.frombuffer(b"".join(sorted(bytes(r[0]) for r in rows)), np.int16).astype(np.int64)
-    return train(new_cell(vocabulary.class_tokens, WIDTH), stream, END_CLASS)
+                held.append(vocabulary.classes(vocabulary.find(words), endings).astype(np.int16))
+                size += len(words)
+                if size >= HELD_TOKENS:
+                    _read(learner, held, rate, repeats)
+                    held, size, total = [], 0, total + size
+        if total := total + size:
+            _read(learner, held, rate, repeats)
+            yield _weighted(total, learner.numbers() * total)
+
+    return learn
+
+
+def _read(learner: Learner, held: list[np.ndarray], rate: float, repeats: int) -> None:
+    if held:
+        stream = np.concatenate(held).astype(np.int64)
+        for _ in range(repeats):
+            learner.learn(stream, rate)
+
+
+def _weighted(tokens: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([tokens], pa.int64()), pa.array([numbers.tobytes()], pa.binary())], names=["tokens", "numbers"])
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens, numbers = 0, 0.0
+    for batch in batches:
+        for n, some in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            tokens, numbers = tokens + n, numbers + np.frombuffer(some)
+    if tokens:
+        yield _weighted(tokens, numbers)
 
 
 def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

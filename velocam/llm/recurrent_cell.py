@@ -50,59 +50,75 @@ def _gradients(cell: Cell, tokens: np.ndarray, state: np.ndarray, end: int) -> t
     """Gradients of the loss over one window (`rows` x `steps`), and the state
     after it. States start afresh after an end token."""
     rows, steps = tokens.shape
-    grads = [np.zeros_like(x) for x in (cell.inputs, cell.carry, cell.output, cell.bias)]
-    kept = []
-    for t in range(steps):
-        before = state
-        state, memory = cell.step(tokens[:, t], state)
-        going = (tokens[:, t] != end)[:, None]
+    tokens = np.ascontiguousarray(tokens.T)
+    kept, befores = [], []
+    for current in tokens:
+        befores.append(state)
+        state, memory = cell.step(current, state)
+        going = (current != end)[:, None]
         state = state * going
-        kept.append((before, memory, going))
+        kept.append((memory, going))
+    before, flat = np.concatenate(befores), tokens.ravel()
+    chances = before @ cell.output + cell.bias
+    chances -= chances.max(axis=1, keepdims=True)
+    np.exp(chances, out=chances)
+    chances /= chances.sum(axis=1, keepdims=True)
+    chances[np.arange(len(flat)), flat] -= 1
+    chances /= len(flat)
+    pulls = (chances @ cell.output.T).reshape(steps, rows, -1)
     back = np.zeros_like(state)
+    given, through = [None] * steps, [None] * steps
     for t in reversed(range(steps)):
-        before, (_, keep, reset, fresh, own), going = kept[t]
+        (old, keep, reset, fresh, own), going = kept[t]
         back = back * going
         d_fresh = back * (1 - keep) * (1 - fresh * fresh)
-        d_keep = back * (before - fresh) * keep * (1 - keep)
+        d_keep = back * (old - fresh) * keep * (1 - keep)
         d_reset = d_fresh * own * reset * (1 - reset)
-        through = np.hstack([d_keep, d_reset, d_fresh * reset])
-        np.add.at(grads[0], tokens[:, t], np.hstack([d_keep, d_reset, d_fresh]))
-        grads[1] += before.T @ through
-        back = back * keep + through @ cell.carry.T
-        logits = before @ cell.output + cell.bias
-        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        chances[np.arange(rows), tokens[:, t]] -= 1
-        chances /= rows * steps
-        grads[2] += before.T @ chances
-        grads[3] += chances.sum(axis=0)
-        back += chances @ cell.output.T
-    return grads, state
-
-
-def train(cell: Cell, stream: np.ndarray, end: int, updates: int = 1200, rows: int = 64, steps: int = 24, rate: float = 0.01) -> Cell:
-    """Truncated backpropagation through time with Adam. The stream of texts is
-    read in `rows` lanes, window after window, with the state carried over."""
-    rows = min(rows, len(stream) // steps)
-    if not rows:
-        return cell
-    lanes = stream[: len(stream) // rows * rows].reshape(rows, -1)
-    weights = [cell.inputs, cell.carry, cell.output, cell.bias]
-    means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    state, at = np.zeros((rows, cell.carry.shape[0]), np.float32), 0
-    for update in range(1, updates + 1):
-        if at + steps > lanes.shape[1]:
-            state, at = np.zeros_like(state), 0
-        grads, state = _gradients(cell, lanes[:, at : at + steps], state, end)
-        at += steps
-        now = rate * min(1.0, 2 * (1 - update / (updates + 1)))
-        size = max(1.0, float(np.sqrt(sum((g * g).sum() for g in grads))))
-        for w, g, m, s in zip(weights, grads, means, squares, strict=True):
-            g = g / size
-            m += 0.1 * (g - m)
-            s += 0.005 * (g * g - s)
-            w -= now * (m / (1 - 0.9**update)) / (np.sqrt(s / (1 - 0.995**update)) + 1e-8)
-    return cell
+        given[t] = np.hstack([d_keep, d_reset, d_fresh])
+        through[t] = np.hstack([d_keep, d_reset, d_fresh * reset])
+        back = back * keep + through[t] @ cell.carry.T + pulls[t]
+    chosen = np.zeros((len(flat), len(cell.bias)), np.float32)
+    chosen[np.arange(len(flat)), flat] = 1
+    return [chosen.T @ np.concatenate(given), before.T @ np.concatenate(through), before.T @ chances, chances.sum(axis=0)], state
+
+
+class Learner:
+    """Truncated backpropagation through time with Adam. Its numbers can be
+    taken out, averaged with those of other learners and put back."""
+
+    def __init__(self, cell: Cell, end: int, numbers: np.ndarray | None = None):
+        self.cell, self.end = cell, end
+        self.weights = [cell.inputs, cell.carry, cell.output, cell.bias]
+        self.means, self.squares = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
+        self.updates = 0.0
+        if numbers is not None:
+            self.updates, at = float(numbers[0]), 1
+            for x in self.weights + self.means + self.squares:
+                x[...] = numbers[at : at + x.size].reshape(x.shape)
+                at += x.size
+
+    def numbers(self) -> np.ndarray:
+        """The count of updates, weights and running means, in one array."""
+        return np.concatenate([[self.updates], *(x.ravel() for x in self.weights + self.means + self.squares)]).astype(np.float64)
+
+    def learn(self, stream: np.ndarray, rate: float, rows: int = 64, steps: int = 24) -> None:
+        """Read all of a stream of texts once, in up to `rows` lanes, window after
+        window, with the state carried over. The last lanes may overlap."""
+        if not len(stream):
+            return
+        rows = max(1, min(rows, len(stream) // steps))
+        width = -(-len(stream) // rows)
+        lanes = stream[np.minimum(np.arange(rows) * width, len(stream) - width)[:, None] + np.arange(width)]
+        state = np.zeros((rows, self.cell.carry.shape[0]), np.float32)
+        for at in range(0, width, steps):
+            grads, state = _gradients(self.cell, lanes[:, at : at + steps], state, self.end)
+            self.updates += 1
+            size = max(1.0, float(np.sqrt(sum((g * g).sum() for g in grads))))
+            for w, g, m, s in zip(self.weights, grads, self.means, self.squares, strict=True):
+                g = g / size
+                m += 0.1 * (g - m)
+                s += 0.005 * (g * g - s)
+                w -= rate * (m / (1 - 0.9**self.updates)) / (np.sqrt(s / (1 - 0.995**self.updates)) + 1e-8)
 
 
 def score_texts(cell: Cell, tokens: np.ndarray, first: np.ndarray, rows: int = 512, window: int = 48) -> np.ndarray:
