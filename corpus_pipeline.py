@@ -3,12 +3,14 @@
 Each stage takes (spark, docs, tables_dir) and works on all that the one before
 it kept. The filters return the columns of `documents`; the last stage returns
 each remaining document's tokens in digest form. Rows that a filter does not
-name are kept, so documents with a null id or text pass through.
+name are kept, so documents with a null id or text pass through. Rows are told
+apart by keys of their own, as ids may repeat or be missing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocam.llm.decontamination import find_contamination
 from velocam.llm.jaccard_join import link_similar
@@ -19,25 +21,41 @@ from velocam.llm.toxicity import score_toxicity
 from velocam.session import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The rows with a `row_key` each, written so that keys stay the same."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """`doc_id` (the row's key) and `text`, for operators that name rows by id."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    return keyed.join(rejected.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(keyed.columns).drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
     model = learn_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return _without(docs, score_toxicity(docs, model).where(f"score >= {TOXIC_FROM}"))
+    keyed = _keyed(docs)
+    return _without(keyed, score_toxicity(_by_key(keyed), model).where(f"score >= {TOXIC_FROM}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group whose five-word shingle sets reach
-    a Jaccard similarity of 0.8."""
-    return _without(docs, link_similar(docs, words=5, percent=80).where("component_id <> doc_id"))
+    """Keep the document with the lowest id of each group whose five-word shingle
+    sets reach a Jaccard similarity of 0.8."""
+    keyed = _keyed(docs)
+    groups = link_similar(_by_key(keyed), words=5, percent=80).select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that quote a benchmark item."""
-    return _without(docs, find_contamination(docs, read_table(spark, tables_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, find_contamination(_by_key(keyed), read_table(spark, tables_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from velocam.llm import decontamination, embedding_codes, jaccard_join, language_model, licenses, merge_replay, page_wrappers, sharding, token_files, toxicity
 from velocam.session import scratch_path
 
@@ -256,6 +257,19 @@ def test_language_model_learns_from_all_training_texts(spark, monkeypatch):
     assert sum(read) == vocabulary.tokens == 6000 * 603 and min(read) > 0
 
 
+def test_filters_tell_rows_with_one_id_apart(spark):
+    item = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion"
+    copy = "one two three four five six seven eight nine ten"
+    rows = [(1, copy), (1, copy), (None, copy), (None, copy), (2, item), (2, "clean text"), (None, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    tables = scratch_path(spark, "tables")
+    spark.createDataFrame([(5, item)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, tables)
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter([(1, copy), *rows[4:]])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, tables)
+    assert collections.Counter(map(tuple, kept.collect())) == collections.Counter(rows[:4] + rows[5:])
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     ranks = folder("byte_bpe_multi_50k.tiktoken")
