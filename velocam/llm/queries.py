@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from velocam.llm.decontamination import find_contamination
 from velocam.llm.embedding_codes import link_embeddings
+from velocam.llm.filter_audit import audit_filters
 from velocam.llm.jaccard_join import link_similar
+from velocam.llm.kernel_quality import rate_quality
 from velocam.llm.language_model import score_documents
 from velocam.llm.licenses import license_digests, scan_licenses
 from velocam.llm.merge_replay import round_trip
 from velocam.llm.page_wrappers import extract_articles
+from velocam.llm.ranked_search import search_documents
 from velocam.llm.sharding import assign_shards, load_map, plan_slots, save_map, slot_sizes, with_slots
 from velocam.llm.token_files import read_tokens, token_checksums, with_starts, write_token_files
 from velocam.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from velocam.session import read_table, scratch_path
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -102,3 +106,19 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document, learnt outside the held-out fifth."""
     scored = score_documents(read_table(spark, tables_dir, "documents"), id_remainder(5) != 1)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt outside the held-out fifth."""
+    scores = rate_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), id_remainder(5) != 0)
+    return scores.select("doc_id", (id_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item's words."""
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), top=10)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from velocam.session import scratch_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` as Parquet to a new folder of the shared checkpoint root and
     read it back. Later steps then start from files that every executor sees,
     so a lost executor costs only the tasks it was running."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
