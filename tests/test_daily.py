@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from velocam.operators import daily as daily_ops
 from velocam.schemas import DAILY_SCHEMA, VIOLATION_LOG_SCHEMA
 from velocam.session import scratch_path
-from velocam.sources.store import DailyStore
+from velocam.sources.store import DailyStore, StoreConflictError
 
 T0 = dt.datetime(2026, 3, 2, 23, 59, 50, 123456)
 T1 = dt.datetime(2026, 3, 3, 0, 0, 15, 654321)
@@ -85,44 +86,90 @@ def test_merge_is_idempotent_and_order_free(spark):
         assert as_map(state) == once
 
 
-def test_store_merge_rewrites_only_touched_dates(spark):
+def test_store_merge_writes_only_what_it_adds(spark):
     store = DailyStore(spark, scratch_path(spark, "test-store"))
     store.restore(stored_df(spark))
     assert store.read().count() == 3  # the two P 1 rows are combined
-    before = {p.name for p in _partitions(store.path)}
+    before = data_files(store)
     valid = daily_ops.valid_violation_rows(log_df(spark, LOG))
     assert store.merge_batch(valid) == 2
     after = as_map(store.read())
     assert len(after[("P 1", "2026-03-02")]) == 3 and ("P 1", "2026-03-03") in after
     assert after[("P 9", "2026-01-05")] == []
-    assert store.merge_batch(valid) == 2
-    assert as_map(store.read()) == after
-    assert store.merge_batch(valid.limit(0)) == 0
-    assert "date=2026-01-05" in before
+    assert before < data_files(store) and not [f for f in data_files(store) - before if f.startswith("days/")]
+    version = store.version
+    assert store.merge_batch(valid) == 0 and store.merge_batch(valid.limit(0)) == 0
+    assert store.version == version and as_map(store.read()) == after
     store.reset()
     assert store.read().count() == 0
 
 
-def test_swap_that_died_halfway_is_finished(spark, monkeypatch):
-    """The job dies after the old partitions are gone and before the new ones
-    are there; the next one loses nothing."""
+def data_files(store):
+    root = pathlib.Path(store.path.replace("file:", ""))
+    return {str(p.relative_to(root)) for p in root.rglob("*.parquet")}
+
+
+def test_versions_follow_the_micro_batches_and_stay_readable(spark):
+    store = DailyStore(spark, scratch_path(spark, "test-store"))
+    store.restore(stored_df(spark))
+    valid = daily_ops.valid_violation_rows(log_df(spark, LOG))
+    states = [as_map(store.read())]
+    for batch in (0, 1):
+        states.append(as_map(daily_ops.merge_daily(store.read(), valid.where(F.col("batch_id") <= batch))))
+    store.merge_batch(valid)
+    late = [(9, "instant_speed", "P 7", "INSTANTANEOUS", 1, 1, T1, T1, 150.0)]
+    store.merge_batch(log_df(spark, late).drop("batch_id", "query_name"), batch_id=9)
+    states.append(as_map(store.read()))
+    for _ in range(2):
+        assert store.version == 3
+        assert [as_map(store.read(version=v)) for v in range(4)] == states
+        got = sorted((r.version, r.batch_id, r.query_name, r.car_plate, str(r.date), len(r.added)) for r in store.changes().collect())
+        assert got == [
+            (1, 0, "instant_speed", "P 1", "2026-03-02", 1),
+            (2, 1, "average_speed", "P 1", "2026-03-02", 1),
+            (2, 1, "average_speed", "P 1", "2026-03-03", 1),
+            (3, 9, None, "P 7", "2026-03-03", 1),
+        ]
+        store.compact()
+    assert not store.compact() and store.changes(after=2).count() == 1
+    with pytest.raises(ValueError):
+        store.read(version=4)
+
+
+def test_readers_see_a_whole_version_during_a_write(spark, monkeypatch):
+    """Reads begun before a version appears, and those while its files are being
+    written, give the version before; a write that dies leaves no trace."""
     path = scratch_path(spark, "test-store")
     store = DailyStore(spark, path)
     store.restore(stored_df(spark))
+    old, begun = as_map(store.read()), store.read()
     valid = daily_ops.valid_violation_rows(log_df(spark, LOG))
     whole = as_map(daily_ops.merge_daily(store.read(), valid))
+    commit = store._commit
 
-    def die(_staged):
-        store.spark.createDataFrame([], DAILY_SCHEMA).drop("date").write.mode("overwrite").parquet(f"{path}/date=2026-03-02")
-        raise RuntimeError("lost in the swap")
+    def read_then_die(manifest, before):
+        files = data_files(store)
+        assert as_map(DailyStore(spark, path).read()) == old
+        assert data_files(store) == files
+        raise RuntimeError("lost before the new version")
 
-    monkeypatch.setattr(store, "overwrite_dates", die)
+    monkeypatch.setattr(store, "_commit", read_then_die)
     with pytest.raises(RuntimeError):
         store.merge_batch(valid)
-    again = DailyStore(spark, path)
-    assert as_map(again.read()) == whole
-    again.merge_batch(valid)
-    assert as_map(again.read()) == whole
+    monkeypatch.setattr(store, "_commit", commit)
+    assert as_map(DailyStore(spark, path).read()) == old
+    store.merge_batch(valid)
+    store.compact()
+    assert as_map(begun) == old and as_map(DailyStore(spark, path).read()) == whole
+
+
+def test_a_second_writer_is_refused(spark):
+    store = DailyStore(spark, scratch_path(spark, "test-store"))
+    store.restore(stored_df(spark))
+    before, manifest = store._commits(), store._manifest()
+    store.reset()
+    with pytest.raises(StoreConflictError):
+        store._commit(manifest, before)
 
 
 def test_replaced_dates_without_rows_are_emptied(spark):
@@ -133,12 +180,6 @@ def test_replaced_dates_without_rows_are_emptied(spark):
     assert {r.date for r in store.read().collect()} == {dt.date(2026, 1, 5)}
 
 
-def _partitions(path):
-    import pathlib
-
-    return [p for p in pathlib.Path(path.replace("file:", "")).iterdir() if p.name.startswith("date=")]
-
-
 def test_validate_daily_rows(spark):
     bad = element("OTHER", 1, None, T0, T0, float("nan"))
     good = element("AVERAGE", 1, 2, T0, T1, float("nan"))

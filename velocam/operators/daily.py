@@ -48,12 +48,13 @@ def valid_violation_rows(log: DataFrame) -> DataFrame:
     return log.where(ok)
 
 
-def violation_elements(violations: DataFrame) -> DataFrame:
-    """Flat violations as (car_plate, date, element)."""
+def violation_elements(violations: DataFrame, *others: str) -> DataFrame:
+    """Flat violations as (car_plate, date, element), with `others` as they are."""
     return violations.select(
         "car_plate",
         violation_date("timestamp_start").alias("date"),
         violation_element().alias("element"),
+        *others,
     )
 
 
@@ -87,6 +88,14 @@ def merge_daily(stored: DataFrame, new_violations: DataFrame) -> DataFrame:
     )
 
 
+def union_daily(rows: DataFrame) -> DataFrame:
+    """Daily rows with those that share a plate and day combined: the distinct
+    union of their elements. Each key has a few rows, so whole sets are shuffled
+    as they are."""
+    sets = F.collect_list(F.coalesce("violations", F.array()))
+    return rows.groupBy("car_plate", "date").agg(sorted_distinct(F.flatten(sets)).alias("violations"))
+
+
 def validate_daily_rows(stored: DataFrame) -> DataFrame:
     """Stored daily rows breaking the daily schema, each with its counts."""
     n_bad = F.size(F.filter("violations", lambda e: ~element_is_valid(e)))

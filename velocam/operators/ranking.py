@@ -7,7 +7,7 @@ a window over chunks, and rows only need a window inside their own chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,6 +27,17 @@ def chunked_rank(df: DataFrame, group: str, order: str, chunk_size: int, name: s
     )
 
 
+def rank_by_chunk(df: DataFrame, chunk: Column, order: list[str], name: str) -> DataFrame:
+    """Add `name` = 1-based rank of each row by `order` over the whole table.
+    `chunk` must grow with `order`; only its totals are ranked in one task."""
+    with_chunk = df.withColumn("_chunk", F.coalesce(chunk, F.lit(-1)))
+    totals = with_chunk.groupBy("_chunk").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_chunk").orderBy(*order))
+    return with_chunk.join(offsets, "_chunk").withColumn(name, F.col("_before") + rank).drop("_chunk", "_before")
+
+
 def chunked_running_max_before(
     df: DataFrame, group: str, chunk_col: str, order: list[str], value: str, name: str
 ) -> DataFrame:

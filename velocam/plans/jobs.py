@@ -144,9 +144,20 @@ def merge_violation_batches(spark: SparkSession, tables_dir: str, out_dir: str |
     log = read_table(spark, tables_dir, "violation_log")
     replace_table(daily_ops.quarantine_violation_rows(log), f"{out}/log_quarantine")
     store.merge_batch(daily_ops.valid_violation_rows(log))
+    store.compact()
     return store.read()
 
 
+def daily_store_changes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the flat violation log into the daily store and list what each of
+    its micro-batches added, version by version. A store that does not exist yet
+    starts as `violation_days`, its version 0; merging the log again adds none."""
+    out = _out(spark, out_dir, "daily-changes")
+    store = DailyStore(spark, f"{out}/daily")
+    merge_violation_batches(spark, tables_dir, out)
+    return store.changes()
+
+
 def quarantine_violation_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write flat violation rows that cannot be stored to their own table."""
     out = _out(spark, out_dir, "log-quarantine")

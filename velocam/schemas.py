@@ -76,6 +76,18 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
+# What one version of the daily store added to a plate and day.
+DAILY_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("query_name", T.StringType()),
+        T.StructField("car_plate", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("added", T.ArrayType(VIOLATION_ELEMENT)),
+    ]
+)
+
 VIOLATION_TYPES = ("INSTANTANEOUS", "AVERAGE")
 
 # Sighting pair of the segment interval join (end columns null when unmatched).

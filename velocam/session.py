@@ -66,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="velocam-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()
@@ -95,15 +97,23 @@ def list_paths(spark: SparkSession, path: str) -> list[str]:
     return [str(x.getPath()) for x in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
-def touch_path(spark: SparkSession, path: str) -> None:
+def file_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath).close()
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder; only for folders that the caller has just made."""
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Make a file that appears whole, in one step; False if there is one."""
     fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
+    _, draft = _fs_and_path(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return not fs.exists(hpath) and bool(fs.rename(draft, hpath))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str):

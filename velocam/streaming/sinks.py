@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velocam.operators.daily import quarantine_violation_rows, valid_violation_rows
-from velocam.sources.store import DailyStore
+from velocam.sources.store import COMPACT_AFTER, DailyStore
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,8 @@ class DailyStoreSink:
     """Merge micro-batches of flat violations into the daily store.
 
     Invalid rows go to a quarantine table (per batch id) instead of failing
-    the sink; valid ones are merged into the dates they touch.
+    the sink; what the store lacks of the valid ones is added to it, and its
+    change sets are merged now and then.
     """
 
     def __init__(self, store: DailyStore, quarantine_path: str | None = None):
@@ -77,4 +78,5 @@ class DailyStoreSink:
         if self.quarantine_path:
             bad = quarantine_violation_rows(batch_df)
             write_batch_partition(bad, self.quarantine_path, batch_id, column="micro_batch")
-        self.store.merge_batch(valid_violation_rows(batch_df))
+        self.store.merge_batch(valid_violation_rows(batch_df), batch_id)
+        self.store.compact(COMPACT_AFTER)
