@@ -55,6 +55,26 @@ def test_corrupt_and_incomplete_records(spark):
     assert [r.offset for r in sightings_from_records(recs).collect()] == [0]
 
 
+def test_fields_of_another_json_type_are_corrupt(spark):
+    # Deliberately broken records, made up for the test.
+    def record(plate=b'"P 1"', speed=b"80.5", more=b""):
+        return b'{"car_plate": ' + plate + b', "camera_id": 2, "timestamp": "2026-03-02T10:00:00", "speed_reading": ' + speed + b"}" + more
+
+    corrupt = [
+        record(b"5"), record(b"true"), record(b'{"a": 1}'), record(b'["P"]'), record(speed=b'"NaN"'), record(speed=b'"80.5"'),
+        record(more=b" tail"), record(more=b"{}"), record(more=b', {"a": 1}'), record(b'"\xff\xfe"'), b"[" + record() + b"]",
+        record().replace(b"car_plate", rb"\u0063ar_plate").replace(b'"P 1"', b"7"),
+    ]
+    fine = [
+        record(), record(b"null"), record(b'"12"'), record(b'"}} x"'), record(rb'"\u00e9 } x"'), record(speed=b"1e2"), record(speed=b"7"),
+        record(speed=b"NaN"), record(speed=b"-Infinity"), record(b'"{\\"speed_reading\\": 5"', speed=b"NaN"), record(more=b" \n"),
+        record().replace(b"{", b'{"other": {"car_plate": 5}, '),
+    ]
+    decoded = decode_records(raw_records_df(spark, corrupt + fine)).orderBy("offset").collect()
+    assert [r.corrupt for r in decoded] == [True] * len(corrupt) + [False] * len(fine)
+    assert decoded[len(corrupt) + 4].car_plate == "é } x" and decoded[-4].speed_reading == float("-inf")
+
+
 def test_microseconds_survive_json_round_trip(spark):
     df = spark.createDataFrame(
         [("e", 1, None, 2, "2024-01-01T08:20:32.727271", 100.0, "A")],

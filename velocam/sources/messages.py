@@ -19,6 +19,16 @@ _CORRUPT = "_corrupt_record"
 _PARSE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
+# JSON text in which a field may have another type than its own: from_json turns
+# any value into text, takes a quoted "NaN" for a number and stops at the end of
+# the object. Everyday records match none of it.
+_DOUBTFUL = (
+    r'"(?:event_id|car_plate|timestamp|producer_id|kafka_timestamp)"\s*:\s*[^"n\s]'
+    r'|"speed_reading"\s*:\s*"|\}\s*\S|\\u'
+)
+_BARE_NUMBERS = r'("speed_reading"\s*:\s*)(?:NaN|[+-]?Infinity|[+-]?INF)(\s*[,}])'
+_VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\(.*"}
+
 DECODED_COLUMNS = (
     ["topic", "partition", "offset", "corrupt"]
     + [name for name, _ in MESSAGE_FIELDS]
@@ -26,6 +36,21 @@ DECODED_COLUMNS = (
 )
 
 
+def _has_own_types(text: Column) -> Column:
+    """The text is one JSON object, with each field null or of its own type."""
+    # In brackets, text after the object is an error or a second element.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _BARE_NUMBERS, "$1 0$2"), F.lit("]")))
+
+    def typed(value: Column) -> Column:
+        ok = value.isNotNull() & F.try_variant_get(value, "$[1]", "variant").isNull()
+        for name, kind in MESSAGE_FIELDS:
+            found = F.schema_of_variant(F.try_variant_get(value, f"$[0].{name}", "variant"))
+            ok = ok & F.coalesce(found.rlike(f"^(VOID|{_VARIANT_TYPES[kind.simpleString()]})$"), F.lit(True))
+        return ok
+
+    return F.exists(F.array(whole), typed)
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Decode `value` into the eight message fields plus parsed times.
 
@@ -37,12 +62,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     keep = [c for c in records.columns if c != "value"]
     # The parse is the output of a one-row generator: predicates on its fields
     # cannot be pushed below it, so each record is parsed exactly once.
+    blank = F.coalesce(F.trim(text) == "", F.lit(True))
+    typed = F.when(blank | ~F.is_valid_utf8(text), False).when(text.rlike(_DOUBTFUL), _has_own_types(text)).otherwise(True)
     parsed = records.select(
-        *keep,
-        F.explode(F.array(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS))).alias("_msg"),
-        F.coalesce(F.trim(text) == "", F.lit(True)).alias("_blank"),
-    )
-    corrupt = F.col(f"_msg.{_CORRUPT}").isNotNull() | F.col("_blank")
+        *keep, F.explode(F.array(F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("m"), typed.alias("typed")))).alias("_found")
+    ).select(*keep, F.col("_found.m").alias("_msg"), F.col("_found.typed").alias("_typed"))
+    corrupt = F.col(f"_msg.{_CORRUPT}").isNotNull() | ~F.col("_typed")
     fields = [F.when(~F.col("corrupt"), F.col(f"_msg.{n}")).alias(n) for n, _ in MESSAGE_FIELDS]
     return (
         parsed.withColumn("corrupt", corrupt)
