@@ -10,6 +10,12 @@ from velocam.plans import jobs, queries
 from velocam.plans import reference_sql as sql
 from velocam.sources.registry import read_vehicle_csv
 
+
+def cloned_plates(spark, tables_dir):
+    """Distances rounded as in the statement: engines differ in the last digit."""
+    return queries.cloned_plates(spark, tables_dir).withColumn("distance_km", F.round("distance_km", 6))
+
+
 CASES = {
     "sighting_speed_limits": (queries.sighting_speed_limits, sql.SIGHTING_SPEED_LIMITS_SQL),
     "instant_violations": (queries.instant_violations, sql.INSTANT_VIOLATIONS_SQL),
@@ -46,6 +52,13 @@ CASES = {
     "merge_violation_batches": (jobs.merge_violation_batches, sql.MERGE_VIOLATION_BATCHES_SQL),
     "unknown_camera_sightings": (queries.unknown_camera_sightings, sql.UNKNOWN_CAMERA_SIGHTINGS_SQL),
     "daily_violation_summary": (queries.daily_violation_summary, sql.DAILY_VIOLATION_SUMMARY_SQL),
+    "camera_outages": (queries.camera_outages, sql.CAMERA_OUTAGES_SQL),
+    "segment_speed_profile": (queries.segment_speed_profile, sql.SEGMENT_SPEED_PROFILE_SQL),
+    "cloned_plates": (cloned_plates, sql.CLONED_PLATES_SQL),
+    "repeat_offenders": (queries.repeat_offenders, sql.REPEAT_OFFENDERS_SQL),
+    "recheck_violations": (queries.recheck_violations, sql.RECHECK_VIOLATIONS_SQL),
+    "repair_daily_store": (jobs.repair_daily_store, sql.REPAIR_DAILY_STORE_SQL),
+    "daily_store_changes": (jobs.daily_store_changes, sql.DAILY_STORE_CHANGES_SQL),
 }
 
 # The odd tables repeat camera ids and leave positions empty, so everything
@@ -66,6 +79,10 @@ NEEDS_VALID_CAMERAS = {
     "detect_violations_batch",
     "backfill_daily_from_files",
     "unknown_camera_sightings",
+    "segment_speed_profile",
+    "cloned_plates",
+    "recheck_violations",
+    "repair_daily_store",
 }
 
 

@@ -99,22 +99,43 @@ def decode_and_split(spark: SparkSession, records: DataFrame, out: str) -> tuple
     return written.where("kind = 'sighting'").drop("kind"), quarantine
 
 
+def _write_violations(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Find all violations in the topic records and write them, flat, and the
+    records that give no sighting."""
+    topo = detect.prepare_topology(read_table(spark, tables_dir, "camera_sites"))
+    sightings, quarantine = decode_and_split(spark, read_fact_table(spark, tables_dir, "camera_messages"), out)
+    replace_table(quarantine, f"{out}/messages_quarantine")
+    replace_table(detect_all(sightings, topo).violations, f"{out}/violations")
+    return spark.read.parquet(f"{out}/violations")
+
+
 def detect_violations_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """From all topic records: quarantine records that give no sighting, find
     both violation kinds, and write the daily table (one row per plate and
     day). Returns the daily table."""
     out = _out(spark, out_dir, "detect-batch")
-    topo = detect.prepare_topology(read_table(spark, tables_dir, "camera_sites"))
-    sightings, quarantine = decode_and_split(spark, read_fact_table(spark, tables_dir, "camera_messages"), out)
-    replace_table(quarantine, f"{out}/messages_quarantine")
-    found = detect_all(sightings, topo)
-    replace_table(found.violations, f"{out}/violations")
-    violations = spark.read.parquet(f"{out}/violations")
+    violations = _write_violations(spark, tables_dir, out)
     store = DailyStore(spark, f"{out}/daily")
     store.replace(daily_ops.daily_sets(violations))
     return store.read()
 
 
+def repair_daily_store(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Detect violations again in all topic records and add to the daily store
+    what it lacks; only the days that gain are rewritten. A store that does not
+    exist yet is first loaded from `violation_days`. Returns the repaired records
+    with `n_added`, the elements each one gained in this run."""
+    out = _out(spark, out_dir, "daily-repair")
+    store = DailyStore(spark, f"{out}/daily")
+    if not store.exists():
+        store.restore(read_table(spark, tables_dir, "violation_days"))
+    before = store.version
+    store.merge_batch(_write_violations(spark, tables_dir, out))
+    store.compact()
+    gains = store.changes(after=before).select("car_plate", "date", F.size("added").alias("n_added"))
+    return store.read().join(gains, ["car_plate", "date"], "left").fillna(0, ["n_added"])
+
+
 def backfill_daily_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild daily records from the producers' CSV exports: lines that give
     no sighting are quarantined, detection runs as for topic records, and the

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from velocam.operators import cameras as cam_ops
 from velocam.operators import daily as daily_ops
 from velocam.operators import detect
+from velocam.operators import movement
 from velocam.operators import registry as reg_ops
+from velocam.operators import review
 from velocam.operators.batches import event_batches as batches_of
 from velocam.operators.lateness import lateness_profile
 from velocam.plans.detection import detect_all
@@ -274,6 +276,40 @@ def source_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness_profile(_sightings(spark, tables_dir))
 
 
+# --- movement ---------------------------------------------------------------
+
+
+def cloned_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates seen at two places too far apart for the time between."""
+    return movement.cloned_plates(_sightings(spark, tables_dir), _cameras(spark, tables_dir))
+
+
+def camera_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of over an hour in which a camera sent no sightings."""
+    return movement.camera_outages(_stored_sightings(spark, tables_dir), _cameras(spark, tables_dir))
+
+
+def segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of mean speed over all trips, per segment and hour of day."""
+    trips = movement.segment_trips(_sightings(spark, tables_dir), _cameras(spark, tables_dir))
+    path = scratch_path(spark, "trips")
+    trips.write.parquet(path)
+    return movement.speed_profile(spark.read.schema(trips.schema).parquet(path))
+
+
+# --- review of stored violations ----------------------------------------------
+
+
+def repeat_offenders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates with violations on three or more days within 30."""
+    return review.repeat_offenders(read_table(spark, tables_dir, "violation_days"))
+
+
+def recheck_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored violation judged by the camera table as it is now."""
+    return review.recheck_violations(read_table(spark, tables_dir, "violation_days"), _cameras(spark, tables_dir))
+
+
 # --- reports ----------------------------------------------------------------
 
 

@@ -385,3 +385,100 @@ elements AS (
 )
 SELECT "date", violation_type, count(*) AS n_violations, count(DISTINCT car_plate) AS n_plates
 FROM elements GROUP BY ALL"""
+
+_SEEN = f"""{_DECODED}, seen AS (SELECT DISTINCT car_plate, camera_id, event_time FROM sightings)"""
+
+CLONED_PLATES_SQL = f"""WITH {_SEEN},
+placed AS (
+    SELECT s.*, radians(c.latitude) AS lat, radians(c.longitude) AS lon FROM seen s JOIN camera_sites c USING (camera_id)
+    WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL
+),
+moves AS (
+    SELECT *, lag(camera_id) OVER w AS camera_id_from, lag(event_time) OVER w AS time_from, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+    FROM placed WINDOW w AS (PARTITION BY car_plate ORDER BY event_time, camera_id)
+),
+measured AS (
+    SELECT *, 2 * 6371 * asin(least(1, sqrt(sin((lat - lat0) / 2) ** 2 + cos(lat) * cos(lat0) * sin((lon - lon0) / 2) ** 2))) AS distance_km
+    FROM moves WHERE time_from IS NOT NULL
+)
+SELECT car_plate, camera_id_from, camera_id AS camera_id_to, time_from, event_time AS time_to, round(distance_km, 6) AS distance_km
+FROM measured WHERE distance_km > 250 * ((epoch_us(event_time) - epoch_us(time_from)) / 3600e6)"""
+
+CAMERA_OUTAGES_SQL = f"""WITH {_DECODED},
+span AS (SELECT min(event_time) AS a, max(event_time) AS b FROM sightings HAVING count(*) > 0),
+times AS (
+    SELECT camera_id, event_time AS t FROM sightings WHERE camera_id IN (SELECT camera_id FROM camera_sites)
+    UNION ALL SELECT DISTINCT camera_id, unnest([a, b]) FROM camera_sites, span
+),
+gaps AS (SELECT camera_id, lag(t) OVER (PARTITION BY camera_id ORDER BY t) AS silent_from, t AS silent_to FROM times)
+SELECT *, (epoch_us(silent_to) - epoch_us(silent_from)) / 1000000.0 AS silent_seconds
+FROM gaps WHERE epoch_us(silent_to) - epoch_us(silent_from) > 3600000000"""
+
+SEGMENT_SPEED_PROFILE_SQL = f"""WITH {_SEEN}, {_SEGMENTS},
+starts AS (SELECT s.*, g.* FROM seen s JOIN segments g ON s.camera_id = g.camera_id_start),
+ends AS (
+    SELECT a.car_plate, a.camera_id_start, a.camera_id_end, a.event_time AS t0, a.distance_km, a.budget_us, min(e.event_time) AS t1
+    FROM starts a JOIN seen e ON e.car_plate = a.car_plate AND e.camera_id = a.camera_id_end
+        AND e.event_time > a.event_time AND epoch_us(e.event_time) - epoch_us(a.event_time) <= 3600000000
+    GROUP BY ALL
+),
+trips AS (
+    SELECT camera_id_start, camera_id_end, CAST(hour(t0) AS INTEGER) AS "hour", epoch_us(t1) - epoch_us(t0) < budget_us AS under,
+        abs(distance_km) / ((epoch_us(t1) - epoch_us(t0)) / 1000000.0 / 3600.0) AS speed
+    FROM ends x WHERE NOT EXISTS (
+        SELECT 1 FROM seen o WHERE o.car_plate = x.car_plate AND o.camera_id = x.camera_id_start AND o.event_time > x.t0 AND o.event_time < x.t1)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY camera_id_start, camera_id_end, "hour" ORDER BY speed) AS r,
+        count(*) OVER (PARTITION BY camera_id_start, camera_id_end, "hour") AS n
+    FROM trips
+)
+SELECT camera_id_start, camera_id_end, "hour", count(*) AS n_trips, count(*) FILTER (WHERE under) AS n_under_budget,
+    min(speed) FILTER (WHERE 100 * r >= 50 * n) AS p50, min(speed) FILTER (WHERE 100 * r >= 85 * n) AS p85,
+    min(speed) FILTER (WHERE 100 * r >= 95 * n) AS p95
+FROM ranked GROUP BY ALL"""
+
+_VALID_STORED = f"""stored_elements AS (
+    SELECT DISTINCT car_plate, "date", x FROM (SELECT car_plate, "date", unnest(violations) AS x FROM violation_days)
+    WHERE coalesce({_ELEMENT_OK}, FALSE)
+)"""
+
+REPEAT_OFFENDERS_SQL = f"""WITH {_VALID_STORED},
+days AS (SELECT car_plate, "date", count(*) AS n FROM stored_elements GROUP BY ALL),
+counted AS (
+    SELECT a.car_plate, a."date", a.n, count(*) AS recent FROM days a
+    JOIN days b ON a.car_plate = b.car_plate AND b."date" BETWEEN a."date" - 29 AND a."date" GROUP BY ALL
+)
+SELECT car_plate, count(*) AS n_days, CAST(sum(n) AS BIGINT) AS n_violations, max(recent) AS max_days,
+    min("date") FILTER (WHERE recent >= 3) AS reached_on
+FROM counted GROUP BY car_plate HAVING max(recent) >= 3"""
+
+RECHECK_VIOLATIONS_SQL = f"""WITH {_VALID_STORED}, {_SEGMENTS},
+timed AS (SELECT car_plate, "date", x, epoch_us(x.timestamp_end) - epoch_us(x.timestamp_start) AS us FROM stored_elements)
+SELECT t.car_plate, t."date", x.violation_type, x.camera_id_start, x.camera_id_end, x.timestamp_start, x.timestamp_end, x.speed_reading,
+    c.speed_limit,
+    CASE WHEN x.violation_type = 'INSTANTANEOUS' THEN x.speed_reading
+         WHEN us <> 0 THEN g.distance_km / (us / 1000000.0 / 3600.0) END AS speed_now,
+    coalesce(CASE WHEN x.violation_type = 'INSTANTANEOUS' THEN x.speed_reading > c.speed_limit AND NOT isnan(x.speed_reading)
+         ELSE us > 0 AND us < g.budget_us END, FALSE) AS holds
+FROM timed t LEFT JOIN camera_sites c ON c.camera_id = x.camera_id_end
+LEFT JOIN segments g ON g.camera_id_start = x.camera_id_start AND g.camera_id_end = x.camera_id_end"""
+
+REPAIR_DAILY_STORE_SQL = f"""WITH detected AS ({DETECTED_DAILY_SQL}),
+old AS (SELECT car_plate, "date", flatten(list(violations)) AS v FROM violation_days GROUP BY ALL)
+SELECT coalesce(o.car_plate, d.car_plate) AS car_plate, coalesce(o."date", d."date") AS "date",
+    list_sort(list_distinct(list_concat(coalesce(o.v, []), coalesce(d.violations, [])))) AS violations,
+    CAST(len(list_filter(coalesce(d.violations, []), lambda e: NOT list_contains(coalesce(o.v, []), e))) AS INTEGER) AS n_added
+FROM old o FULL JOIN detected d ON o.car_plate = d.car_plate AND o."date" = d."date\""""
+
+DAILY_STORE_CHANGES_SQL = f"""WITH {_VALID_LOG},
+old AS (SELECT DISTINCT car_plate, "date", unnest(violations) AS e FROM violation_days),
+new AS (
+    SELECT car_plate, CAST(timestamp_start AS DATE) AS "date", {_ELEMENT} AS e, min((batch_id, query_name)) AS origin FROM valid_log GROUP BY ALL
+),
+added AS (
+    SELECT n.*, dense_rank() OVER (ORDER BY origin) AS version FROM new n
+    WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.car_plate = n.car_plate AND o."date" = n."date" AND o.e = n.e)
+)
+SELECT version, origin[1] AS batch_id, origin[2] AS query_name, car_plate, "date", list_sort(list(e)) AS added
+FROM added GROUP BY ALL"""
