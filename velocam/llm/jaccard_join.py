@@ -41,6 +41,8 @@ from velocam.llm.words import hash_words, mix, text_blocks, text_buffer
 
 # Sets up to this size travel whole; larger ones as a parity sketch.
 WHOLE_SET = 160
+# One spare piece for so many that a linked pair can differ in.
+SPARE_SHARE = 10
 # What scanning one list entry costs against writing one subset key.
 LIST_COST = 8
 # Sets of one list that are compared in one task.
@@ -108,17 +110,24 @@ def subset_keys(members: np.ndarray, percent: int) -> list[np.ndarray]:
 
 def list_keys(members: np.ndarray, percent: int) -> list[np.ndarray]:
     """A key for every piece of a sorted set, at its own size level and at the
-    one below, where smaller partners are."""
+    one below, where smaller partners are.
+
+    Unrelated sets agree on pieces that are empty in both. So sets are cut into a
+    few spare pieces: linked ones then agree on more pieces than there are spare
+    ones, and a set with no more empty pieces than that needs no keys for them."""
     level = int(np.searchsorted(size_levels(percent), len(members), side="right")) - 1
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(members ^ np.uint64(0xC0DE)))])
     found = []
     for at in (level, level - 1):
         if at >= 0:
-            n = pieces(at, percent)
+            spare = pieces(at, percent) // SPARE_SHARE + 1
+            n = pieces(at, percent) + spare
             cuts = np.searchsorted(members, (np.arange(1, n) * (2.0**64 / n)).astype(np.uint64))
             ends, starts = np.append(cuts, len(members)), np.append(0, cuts)
             tags = (np.arange(n) * 4096 + at + (1 << 50)).astype(np.uint64)
-            found.append(mix(sums[ends] - sums[starts] + mix(tags)))
+            keys = mix(sums[ends] - sums[starts] + mix(tags))
+            filled = ends > starts
+            found.append(keys[filled] if n - filled.sum() <= spare else keys)
     return found
 
 

@@ -71,7 +71,7 @@ def token_round_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on labelled documents outside the held-out third."""
-    learnt = docs.where(id_remainder(3) != 1).join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    learnt = docs.select("doc_id", "text").where(id_remainder(3) != 1).join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
     return fit_toxicity(learnt.select("doc_id", F.col("text").alias("body"), "label"))
 
 
