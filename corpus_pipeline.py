@@ -22,17 +22,18 @@ from velocam.session import read_table
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """The rows with a `row_key` each, written so that keys stay the same."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+    """Each row as one value, `document`, with a `row_key`; written, so that the
+    keys stay the same. Columns of any name are safe inside the value."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("document")), "keyed-rows")
 
 
 def _by_key(keyed: DataFrame) -> DataFrame:
     """`doc_id` (the row's key) and `text`, for operators that name rows by id."""
-    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+    return keyed.select(F.col("row_key").alias("doc_id"), "document.text")
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    return keyed.join(rejected.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(keyed.columns).drop("row_key")
+    return keyed.join(rejected.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,9 +48,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     sets reach a Jaccard similarity of 0.8."""
     keyed = _keyed(docs)
     groups = link_similar(_by_key(keyed), words=5, percent=80).select(F.col("doc_id").alias("row_key"), "component_id")
-    ids = groups.join(keyed.select("row_key", "doc_id"), "row_key")
+    ids = groups.join(keyed.select("row_key", "document.doc_id"), "row_key")
     first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select(docs.columns)
+    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
