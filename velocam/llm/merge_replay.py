@@ -25,6 +25,8 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 _DOUBLE_SPACE = re.compile(r"\s\s")
 # How many words a worker remembers before it starts afresh.
 REMEMBERED = 600_000
+# Characters of texts whose new words are merged together.
+RUN_CHARACTERS = 4_000_000
 _NONE = np.int64(1 << 40)
 
 
@@ -153,7 +155,20 @@ class CorpusEncoder:
             self.pieces[piece] = ids.astype("<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
+        """Each text's ids as little-endian 32-bit integers.
+
+        Words and their symbols take some fifty times the memory of a text, so a
+        batch is encoded in runs of texts of bounded length together."""
+        found: list[bytes] = []
+        start = length = 0
+        for end, text in enumerate(texts, 1):
+            length += len(text)
+            if length >= RUN_CHARACTERS or end == len(texts):
+                found += self._encode_run(texts[start:end])
+                start, length = end, 0
+        return found
+
+    def _encode_run(self, texts: list[str]) -> list[bytes]:
         if len(self.words) > REMEMBERED:
             self.words.clear()
         plain = [text.split(" ") if not _DOUBLE_SPACE.search(text) else None for text in texts]
