@@ -32,8 +32,11 @@ def _by_key(keyed: DataFrame) -> DataFrame:
     return keyed.select(F.col("row_key").alias("doc_id"), "document.text")
 
 
-def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    return keyed.join(rejected.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("document.*")
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents without the `dropped` rows (keys in `doc_id`). These keys are
+    written first: Spark then knows how few they are and shuffles no texts."""
+    keys = stored(dropped.select(F.col("doc_id").alias("row_key")).distinct(), "dropped-rows")
+    return keyed.join(keys, "row_key", "left_anti").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,7 +53,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     groups = link_similar(_by_key(keyed), words=5, percent=80).select(F.col("doc_id").alias("row_key"), "component_id")
     ids = groups.join(keyed.select("row_key", "document.doc_id"), "row_key")
     first = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first"))
-    return keyed.join(first.select("first.row_key"), "row_key", "left_semi").select("document.*")
+    return _without(keyed, ids.join(first.select("first.row_key"), "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
