@@ -48,7 +48,7 @@ LIST_COST = 8
 # Sets of one list that are compared in one task.
 BLOCK = 1024
 
-SETS = "doc_id long, n_shingles long, digest_a long, digest_b long, members array<long>, sketch binary, keys array<long>"
+SETS = "doc_id long, n_shingles long, digest_a long, digest_b long, members array<long>, sketch binary"
 
 
 def overlap_needed(total: int | np.ndarray, percent: int):
@@ -164,53 +164,59 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 
 
 def describe_sets(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Size, digest, comparison form and join keys of every document's set."""
-    boundary = light_boundary(percent)
+    """Size, digest and comparison form of every document's set."""
     # The smallest set that can share a list with one too large to travel whole.
     sketched_from = WHOLE_SET * percent * percent // 10_000 - 5
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, members, sketches, keys = [], [], [], [], [], []
-            nothing, chosen = np.zeros(0, np.int64), {}
-            for at, (doc_id, found) in enumerate(zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True)):
+            sizes, first, second, members, sketches = [], [], [], [], []
+            for found in shingle_sets(batch.column(1), words):
                 n = len(found)
                 sizes.append(n)
-                first.append(int(mix(found).sum().view(np.int64)) if n else 0)
-                second.append(int(mix(found ^ np.uint64(0xABCDEF)).sum().view(np.int64)) if n else 0)
+                for digests, value in zip((first, second), set_digest(found), strict=True):
+                    digests.append(value)
                 members.append(found.view(np.int64) if n <= WHOLE_SET else None)
                 sketches.append(parity_sketch(found) if n > sketched_from else None)
-                keys.append(nothing)
-                # Of equal sets in a batch, the one with the smallest id joins.
-                known = chosen.get((first[-1], second[-1], n))
-                if not n or doc_id is None or known and known[0] <= doc_id:
-                    continue
-                if known:
-                    keys[at], keys[known[1]] = keys[known[1]], nothing
-                    chosen[first[-1], second[-1], n] = (doc_id, at)
-                    continue
-                chosen[first[-1], second[-1], n] = (doc_id, at)
-                own = subset_keys(found, percent) if n <= boundary else []
-                if n > boundary * percent // 100:
-                    own = own + list_keys(found, percent)
-                keys[at] = np.concatenate(own).view(np.int64)
-            ends = np.cumsum([0, *map(len, keys)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(first, pa.int64()),
-                    pa.array(second, pa.int64()),
-                    pa.array(members, pa.list_(pa.int64())),
-                    pa.array(sketches, pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
-                ],
-                names=["doc_id", "n_shingles", "digest_a", "digest_b", "members", "sketch", "keys"],
-            )
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+            columns = zip((sizes, first, second, members, sketches), kinds, strict=True)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in columns)], names=[c.split()[0] for c in SETS.split(", ")])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(describe, SETS)
 
 
+def set_digest(members: np.ndarray) -> tuple[int, int]:
+    if not len(members):
+        return 0, 0
+    return int(mix(members).sum().view(np.int64)), int(mix(members ^ np.uint64(0xABCDEF)).sum().view(np.int64))
+
+
+def join_keys(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
+    """`doc_id` and `key` for every key of every set, made from the texts again:
+    there are many, so they go to the join without being stored. Of equal sets in
+    a batch, the one with the smallest id joins."""
+    boundary = light_boundary(percent)
+
+    def list_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chosen: dict[tuple, tuple[int, np.ndarray]] = {}
+            for doc_id, found in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), words), strict=True):
+                if len(found) and doc_id is not None:
+                    digest = (*set_digest(found), len(found))
+                    if digest not in chosen or doc_id < chosen[digest][0]:
+                        chosen[digest] = doc_id, found
+            ids, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+            for doc_id, found in chosen.values():
+                own = subset_keys(found, percent) if len(found) <= boundary else []
+                if len(found) > boundary * percent // 100:
+                    own = own + list_keys(found, percent)
+                ids.append(np.full(sum(map(len, own)), doc_id))
+                keys += own
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "key"])
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(list_all, "doc_id long, key long")
+
+
 def _forest(n: int, pairs: np.ndarray, root: list[int] | None = None) -> tuple[list[tuple[int, int]], list[int]]:
     root = list(range(n)) if root is None else root
 
@@ -297,7 +303,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     digest = ["digest_a", "digest_b", "n_shingles"]
     classes = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
 
-    entries = sets.select("doc_id", F.explode("keys").alias("key"))
+    entries = join_keys(docs, id_col, text_col, words, percent)
     met = entries.withColumn("uses", F.count("*").over(Window.partitionBy("key"))).where("uses > 1")
     n_blocks = F.ceil(F.col("uses") / BLOCK).cast("int")
     spread = met.withColumn("n_blocks", n_blocks).withColumn("own", F.pmod(F.xxhash64("doc_id", "key"), "n_blocks").cast("int"))
@@ -308,7 +314,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     blocks = stored(blocks.where("size(ids) > 1").select("ids").distinct().select(F.xxhash64("ids").alias("block"), "ids"), "set-blocks")
     placed = compared_together(blocks)
     compared = possibly_among(
-        sets.where("size(keys) > 0").select(F.col("doc_id").alias("id"), "n_shingles", "members", "sketch"), placed.select(F.col("doc_id").alias("id"))
+        sets.select(F.col("doc_id").alias("id"), "n_shingles", "members", "sketch"), placed.select(F.col("doc_id").alias("id"))
     )
     wanted = compared.withColumnRenamed("id", "doc_id").join(placed, "doc_id")
     # Sizes of linked sets are at most one step apart on this scale.
