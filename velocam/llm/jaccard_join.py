@@ -45,6 +45,8 @@ WHOLE_SET = 160
 SPARE_SHARE = 10
 # What scanning one list entry costs against writing one subset key.
 LIST_COST = 8
+# Sets whose members or keys a task sends on together.
+SETS_AT_ONCE = 1000
 # Sets of one list that are compared in one task.
 BLOCK = 1024
 
@@ -205,14 +207,16 @@ def join_keys(docs: DataFrame, id_col: str, text_col: str, words: int, percent:
                     digest = (*set_digest(found), len(found))
                     if digest not in chosen or doc_id < chosen[digest][0]:
                         chosen[digest] = doc_id, found
-            ids, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-            for doc_id, found in chosen.values():
+            ids, keys = [], []
+            for at, (doc_id, found) in enumerate(chosen.values(), 1):
                 own = subset_keys(found, percent) if len(found) <= boundary else []
                 if len(found) > boundary * percent // 100:
                     own = own + list_keys(found, percent)
                 ids.append(np.full(sum(map(len, own)), doc_id))
                 keys += own
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "key"])
+                if at % SETS_AT_ONCE == 0 or at == len(chosen):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(keys).view(np.int64))], names=["doc_id", "key"])
+                    ids, keys = [], []
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(list_all, "doc_id long, key long")
 
@@ -357,9 +361,11 @@ def settle(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, words:
     the few documents concerned."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [x.view(np.int64) for x in shingle_sets(batch.column(1), words)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "items"])
+        for rows in batches:
+            for at in range(0, len(rows), SETS_AT_ONCE):
+                batch = rows.slice(at, SETS_AT_ONCE)
+                found = [x.view(np.int64) for x in shingle_sets(batch.column(1), words)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], names=["id", "items"])
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("body"))
