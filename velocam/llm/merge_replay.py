@@ -13,6 +13,7 @@ import hashlib
 import heapq
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velocam.llm.words import text_blocks, text_buffer
+
 # How the vocabulary's makers split text before merging.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _DOUBLE_SPACE = re.compile(r"\s\s")
 # How many words a worker remembers before it starts afresh.
 REMEMBERED = 600_000
-# Characters of texts whose new words are merged together.
-RUN_CHARACTERS = 4_000_000
+# Bytes of texts whose new words are merged together.
+RUN_BYTES = 4_000_000
 _NONE = np.int64(1 << 40)
 
 
@@ -155,20 +158,7 @@ class CorpusEncoder:
             self.pieces[piece] = ids.astype("<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers.
-
-        Words and their symbols take some fifty times the memory of a text, so a
-        batch is encoded in runs of texts of bounded length together."""
-        found: list[bytes] = []
-        start = length = 0
-        for end, text in enumerate(texts, 1):
-            length += len(text)
-            if length >= RUN_CHARACTERS or end == len(texts):
-                found += self._encode_run(texts[start:end])
-                start, length = end, 0
-        return found
-
-    def _encode_run(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian 32-bit integers."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
         plain = [text.split(" ") if not _DOUBLE_SPACE.search(text) else None for text in texts]
@@ -184,20 +174,23 @@ class CorpusEncoder:
         return [b"".join([*map(ids, start), *map(known, words[1:] if words else ())]) for start, words in zip(first, plain, strict=True)]
 
 
-_encoders: dict[str, CorpusEncoder] = {}
-
-
-def corpus_encoder(ranks_file: str) -> CorpusEncoder:
-    """The worker's encoder for a rank file, kept from task to task."""
-    if ranks_file not in _encoders:
-        _encoders[ranks_file] = CorpusEncoder(MergeTable(read_ranks(ranks_file)))
-    return _encoders[ranks_file]
+@cache
+def merge_table(ranks_file: str) -> MergeTable:
+    """The merges of a rank file, read once by each worker."""
+    return MergeTable(read_ranks(ranks_file))
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[tuple[pa.RecordBatch, list[bytes], CorpusEncoder]]:
-    encoder = corpus_encoder(ranks_file)
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[tuple[pa.RecordBatch, list[bytes], MergeTable]]:
+    """Runs of rows with the ids of their texts. Words and their symbols take some
+    fifty times the memory of a text, so a run's texts are of bounded length
+    together; the words met are forgotten with the task, as workers live on."""
+    table = merge_table(ranks_file)
+    encoder = CorpusEncoder(table)
     for batch in batches:
-        yield batch, encoder.encode([text or "" for text in batch.column(1).to_pylist()]), encoder
+        _, offsets = text_buffer(batch.column(1))
+        for start, end in text_blocks(offsets, RUN_BYTES):
+            run = batch.slice(start, end - start)
+            yield run, encoder.encode([text or "" for text in run.column(1).to_pylist()]), table
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,7 +210,7 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """`doc_id` and `content`, the bytes that each row's `ids` stand for."""
 
     def decode(batches):
-        table = corpus_encoder(ranks_file).table
+        table = merge_table(ranks_file)
         for batch in batches:
             texts = [table.decode(np.asarray(ids or [], np.int64)) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], names=["doc_id", "content"])
@@ -231,8 +224,8 @@ def round_trip(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_co
     decoded bytes. Rows as in `encode_texts`."""
 
     def digest(batches):
-        for batch, ids, encoder in _encoded(batches, ranks_file):
-            decoded = [encoder.table.decode(np.frombuffer(x, "<u4").astype(np.int64)) for x in ids]
+        for batch, ids, table in _encoded(batches, ranks_file):
+            decoded = [table.decode(np.frombuffer(x, "<u4").astype(np.int64)) for x in ids]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),

@@ -84,8 +84,8 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = {(kind, label): Counter() for kind in ("words", "stems") for label in (0, 1)}
         for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = set(_WORD.findall(text.lower()))
+            for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+                words = set(_WORD.findall(text.as_py().lower()))
                 uses["words", label].update(words)
                 uses["stems", label].update({w[:STEM] for w in words if len(w) >= STEM})
         for (kind, label), terms in uses.items():
@@ -141,7 +141,7 @@ def add_features(docs: DataFrame, lexicon: Lexicon, id_col: str, text_col: str)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_features(text or "", lexicon) for text in batch.column(1).to_pylist()]
+            rows = [text_features(text.as_py() or "", lexicon) for text in batch.column(1)]
             columns = zip(*rows, strict=True) if rows else [[] for _ in FEATURES]
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.float64()) for c in columns)], names=["doc_id", *FEATURES])
 

@@ -82,12 +82,12 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return words, np.searchsorted(starts, offsets - low), starts + low, stops + low
 
 
-def text_blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cut a batch into document ranges of about BLOCK_BYTES; a longer text is
+def text_blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut a batch into document ranges of `size` bytes at most; a longer text is
     a range of its own."""
     at, n = 0, len(offsets) - 1
     while at < n:
-        to = int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, side="right")) - 1
+        to = int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1
         to = min(max(to, at + 1), n)
         yield at, to
         at = to
