@@ -1,6 +1,7 @@
 """Streaming: per-source watermarks, late rows, stream equals batch, retries."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from velocam.session import scratch_path
 from velocam.sources.messages import sightings_from_records
 from velocam.streaming import detection as sd
 from velocam.streaming.reports import LatenessLog, start_lateness_log
+from velocam.streaming.segment_clocks import SegmentClockLog, start_segment_clock_log
 from velocam.streaming.sinks import RetryingBatchWriter
 from velocam.streaming.sources import file_record_reader, record_streams, watermarked_sightings
 
@@ -57,6 +59,62 @@ def test_each_late_sighting_counts_once(spark):
     }
 
 
+def test_unmatched_starts_follow_the_clock_of_their_segment(spark):
+    """Random sightings on two roads, compared with a plain pass over them in
+    order of arrival. The feed of camera 4 stays silent, and the job is stopped
+    and started again on the way."""
+    root = scratch_path(spark, "test-segment-clocks")
+    cameras = [*TWO_CAMERAS, (3, "R2", 1.0, 1.0, 10.0, 110), (4, "R2", 1.0, 1.0, 11.0, 110)]
+    allowance = {"A": 5, "B": 120, "C": 5, "D": 5}
+    topic_of = dict(zip((1, 2, 3, 4), "ABCD", strict=True))
+    delays = {t: f"{s} seconds" for t, s in allowance.items()}
+    feeds = spark.createDataFrame([(c, t, delays[t]) for c, t in topic_of.items()], "camera_id int, topic string, watermark_delay string")
+    for t in allowance:
+        spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/{t}")
+
+    rng, begin = random.Random(5), dt.datetime(2024, 1, 1, 8)
+    rows = [(rng.choice("PQR"), rng.choice([1, 2, 2, 3]), begin + dt.timedelta(seconds=8 * i - rng.choice([0, 0, 10, 100, 400]))) for i in range(150)]
+    topo = detect.prepare_topology(cameras_df(spark, cameras))
+
+    def start():
+        streams = record_streams(file_record_reader(spark, lambda t: f"{root}/{t}"), sorted(allowance))
+        log = SegmentClockLog(topo, feeds, f"{root}/out")
+        return log, start_segment_clock_log(watermarked_sightings(streams, delays), log, f"{root}/_ck", "segment_clocks")
+
+    log, q = start()
+    for drop in range(3):
+        if drop == 2:
+            q.stop()
+            log, q = start()
+        for topic in "ABC":
+            part = [(p, c, t.isoformat()) for p, c, t in rows[50 * drop : 50 * drop + 50] if topic_of[c] == topic]
+            _land(spark, root, topic, part, 1000 * drop)
+        q.processAllAvailable()
+    q.stop()
+
+    latest, on_time = {}, []
+    for _, camera, time in rows:
+        clock = min(latest["A"], latest["B"]) if {"A", "B"} <= latest.keys() else None
+        on_time.append(clock is None or time > clock)
+        topic = topic_of[camera]
+        latest[topic] = max(latest.get(topic, dt.datetime.min), time - dt.timedelta(seconds=allowance[topic]))
+    clock, budget = min(latest["A"], latest["B"]), dt.timedelta(microseconds=32_727_272)
+    due, barred = set(), set()
+    for (plate, camera, time), timely in zip(rows, on_time, strict=True):
+        if camera == 1 and timely and time + budget <= clock:
+            partners = [ok for (p, c, t), ok in zip(rows, on_time, strict=True) if (p, c) == (plate, 2) and dt.timedelta(0) < t - time < budget]
+            if not partners:
+                due.add((plate, time))
+            elif any(partners):
+                barred.add((plate, time))
+    logged = log.read().collect()
+    got = {(r.car_plate, r.timestamp_start) for r in logged}
+    assert len(due) > 5 and len(barred) > 5
+    assert due <= got and not got & barred
+    assert all((r.camera_id_start, r.camera_id_end) == (1, 2) and r.timestamp_start + budget <= clock for r in logged)
+    assert len({(r.topic, r.partition, r.offset) for r in logged}) == len(logged)
+
+
 def test_watermarks_hold_back_and_drop_late_rows(spark):
     root = scratch_path(spark, "test-watermarks")
     for t in ("A", "B"):

@@ -109,7 +109,8 @@ def segment_starts(sightings: DataFrame, topo: Topology) -> DataFrame:
     return sightings.join(topo.segments, F.col("camera_id") == F.col("camera_id_start"), "inner")
 
 
-def _floor_div(a: str, b: str):
+def floor_div(a: str, b: str):
+    """Whole-number quotient rounded down, also for times before 1970."""
     return F.expr(f"(({a}) - pmod({a}, {b})) div ({b})")
 
 
@@ -126,7 +127,7 @@ def _starts_side(sightings: DataFrame, topo: Topology) -> DataFrame:
         F.col("budget_us").alias("s_budget"),
         F.unix_micros("event_time").alias("s_us"),
         "bucket_us",
-    ).withColumn("s_bucket", _floor_div("s_us", "bucket_us")).drop("bucket_us")
+    ).withColumn("s_bucket", floor_div("s_us", "bucket_us")).drop("bucket_us")
 
 
 def _ends_side(sightings: DataFrame, topo: Topology) -> DataFrame:
@@ -143,7 +144,7 @@ def _ends_side(sightings: DataFrame, topo: Topology) -> DataFrame:
         "budget_us",
         "bucket_us",
     )
-    own = _floor_div("e_us", "bucket_us")
+    own = floor_div("e_us", "bucket_us")
     buckets = F.when(
         F.expr("pmod(e_us, bucket_us) < budget_us"), F.array(own, own - F.lit(1))
     ).otherwise(F.array(own))
