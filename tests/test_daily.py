@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import pathlib
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,29 @@ def test_merge_is_idempotent_and_order_free(spark):
         assert as_map(state) == once
 
 
+def test_a_plate_seen_all_day_is_combined_in_linear_time(spark):
+    """60,000 violations of one plate and day, stored twice. Comparing each with
+    all others took minutes."""
+    n = 60_000
+    time = F.timestamp_micros(F.lit(1_772_409_600_000_000) + F.col("id") * 1_000_000)
+    flat = spark.range(n).select(
+        F.lit("P 1").alias("car_plate"),
+        F.lit("INSTANTANEOUS").alias("violation_type"),
+        F.lit(1).alias("camera_id_start"),
+        F.lit(1).alias("camera_id_end"),
+        time.alias("timestamp_start"),
+        time.alias("timestamp_end"),
+        F.lit(120.0).alias("speed_reading"),
+    )
+    began = monotonic()
+    daily = daily_ops.daily_sets(flat.unionByName(flat))
+    both = daily_ops.union_daily(daily.unionByName(daily))
+    got = both.select(F.size("violations").alias("n"), F.col("violations.timestamp_start").alias("times")).collect()
+    assert monotonic() - began < 45
+    assert [r.n for r in got] == [n]
+    assert got[0].times == sorted(set(got[0].times))
+
+
 def test_store_merge_writes_only_what_it_adds(spark):
     store = DailyStore(spark, scratch_path(spark, "test-store"))
     store.restore(stored_df(spark))

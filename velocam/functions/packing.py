@@ -23,11 +23,11 @@ def _nulls_last_key(e: Column) -> Column:
     return F.struct(*parts)
 
 
-def sorted_distinct(arr: Column) -> Column:
-    """Distinct elements sorted ascending by their fields in order, a missing
-    field after any value (only stored, invalid elements have one)."""
-    keyed = F.transform(F.array_distinct(arr), lambda e: F.struct(_nulls_last_key(e).alias("k"), e.alias("v")))
-    return F.transform(F.array_sort(keyed), lambda x: x["v"])
+def sorted_elements(arr: Column) -> Column:
+    """Elements sorted ascending by their fields in order, a missing field after
+    any value (only stored, invalid elements have one)."""
+    keyed = F.transform(arr, lambda e: F.struct(_nulls_last_key(e).alias("k"), e.alias("v")))
+    return F.transform(F.sort_array(keyed), lambda x: x["v"])
 
 
 def element_is_valid(e: Column) -> Column:

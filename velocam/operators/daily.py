@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velocam.functions.packing import element_is_valid, sorted_distinct, violation_element
+from velocam.functions.packing import element_is_valid, sorted_elements, violation_element
 from velocam.functions.timeparse import violation_date
 from velocam.functions.typing import first_failure
 from velocam.schemas import ELEMENT_FIELDS, VIOLATION_TYPES
@@ -64,7 +64,7 @@ def daily_sets(violations: DataFrame) -> DataFrame:
     return (
         violation_elements(violations)
         .groupBy("car_plate", "date")
-        .agg(sorted_distinct(F.collect_set("element")).alias("violations"))
+        .agg(sorted_elements(F.collect_set("element")).alias("violations"))
     )
 
 
@@ -84,16 +84,19 @@ def merge_daily(stored: DataFrame, new_violations: DataFrame) -> DataFrame:
     # collect_set dedups map-side, so a busy plate-day ships only distinct
     # elements to its reducer.
     return unioned.groupBy("car_plate", "date").agg(
-        sorted_distinct(F.collect_set("element")).alias("violations")
+        sorted_elements(F.collect_set("element")).alias("violations")
     )
 
 
 def union_daily(rows: DataFrame) -> DataFrame:
     """Daily rows with those that share a plate and day combined: the distinct
-    union of their elements. Each key has a few rows, so whole sets are shuffled
-    as they are."""
-    sets = F.collect_list(F.coalesce("violations", F.array()))
-    return rows.groupBy("car_plate", "date").agg(sorted_distinct(F.flatten(sets)).alias("violations"))
+    union of their elements. Repeats are found by hash; `array_distinct` compares
+    each struct with all others, which takes hours for a plate seen all day."""
+    elements = rows.select("car_plate", "date", F.posexplode_outer("violations").alias("place", "element"))
+    # In a struct of its own, a missing element of an array counts like any other.
+    held = F.when(F.col("place").isNotNull(), F.struct("element"))
+    sets = elements.groupBy("car_plate", "date").agg(F.collect_set(held).alias("held"))
+    return sets.select("car_plate", "date", sorted_elements(F.col("held.element")).alias("violations"))
 
 
 def validate_daily_rows(stored: DataFrame) -> DataFrame:

@@ -212,7 +212,7 @@ class DailyStore:
         stored = self._records(manifest, manifest.version, dates).select("car_plate", "date", F.explode("violations").alias("element"))
         lacking = elements.groupBy(*key).agg(F.min("origin").alias("origin")).join(stored, key, "left_anti")
         lacking = self._ranked(lacking) if several else lacking.withColumn("place", F.lit(1))
-        sets = lacking.groupBy("place", "origin", "car_plate", "date").agg(F.array_sort(F.collect_list("element")).alias("added"))
+        sets = lacking.groupBy("place", "origin", "car_plate", "date").agg(F.sort_array(F.collect_list("element")).alias("added"))
         folder = f"changes/{uuid.uuid4().hex}"
         sets.select("*", "origin.*", (F.col("place") + manifest.version).alias("version")).select(*CHANGE_COLUMNS).write.parquet(f"{self.path}/{folder}")
         gains = self._scan([folder], DAILY_CHANGES_SCHEMA).groupBy("date").agg(F.max("version").alias("last")).collect()
