@@ -10,7 +10,7 @@ from velocam.functions.timeparse import parse_date_or_datetime, parse_local_date
 from velocam.operators import cameras as cam_ops
 from velocam.operators import registry as reg_ops
 from velocam.operators.batches import encode_message, event_batches, iso_micros
-from velocam.sources.messages import decode_records, quarantined_records, sightings_from_records
+from velocam.sources.messages import PLAIN_RECORD, decode_records, quarantined_records, sightings_from_records
 from velocam.sources.plate_reads import accepted_lines, rejected_lines
 from velocam.sources.registry import scan_vehicle_rows
 
@@ -75,6 +75,16 @@ def test_fields_of_another_json_type_are_corrupt(spark):
     assert decoded[len(corrupt) + 4].car_plate == "é } x" and decoded[-4].speed_reading == float("-inf")
 
 
+def test_everyday_records_need_no_search_for_doubtful_fields(spark):
+    """One pass over the text settles them; a doubtful record is never among them."""
+    day = message("e1", 1, "P 1", 2, "2026-03-02T10:00:00", 80.5)
+    # Changed on purpose, made up for the test.
+    doubtful = [day.replace(b"80.5", b'"80.5"'), day.replace(b'"P 1"', b"7"), day + b" tail", day.replace(b"P 1", rb"\u0050 1")]
+    plain = F.col("value").cast("string").rlike(PLAIN_RECORD)
+    got = raw_records_df(spark, [day, *doubtful]).orderBy("offset").select(plain.alias("plain")).collect()
+    assert [r.plain for r in got] == [True] + [False] * len(doubtful)
+
+
 def test_microseconds_survive_json_round_trip(spark):
     df = spark.createDataFrame(
         [("e", 1, None, 2, "2024-01-01T08:20:32.727271", 100.0, "A")],
@@ -92,7 +102,7 @@ def test_microseconds_survive_json_round_trip(spark):
 def test_timestamp_forms(spark):
     df = spark.createDataFrame(
         [("2026-03-02T10:24:15",), ("2026-03-02T10:24:15.000001",), ("2026-03-02",), ("2026-03-02 10:24:15",),
-         ("2026-03-02T10:24:15Z",), ("junk",), ("",), (None,), ("2021-13-40",), ("31/12/2019",)],
+         ("2026-03-02T10:24:15Z",), ("junk",), ("2026-03-02T10:24:15\n",), ("",), (None,), ("2021-13-40",), ("31/12/2019",)],
         "t string",
     )
     got = [(r.a, r.b) for r in df.select(parse_local_datetime("t").alias("a"), parse_date_or_datetime("t").alias("b")).collect()]

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 # ISO-8601 local date-time: seconds required, a fraction of up to six digits
 # optional, no zone suffix.
-ISO_LOCAL_DATETIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-ISO_LOCAL_DATETIME_FMT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+ISO_LOCAL_DATETIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 ISO_DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 ISO_DATE_FMT = "yyyy-MM-dd"
 
@@ -25,14 +24,12 @@ def _col(c) -> Column:
 def parse_local_datetime(c) -> Column:
     """ISO local date-time text to TIMESTAMP (UTC); null when it does not parse.
 
-    The pattern check keeps the accepted forms exact; the strict formatter then
-    rejects impossible values such as 2026-02-30T25:61:00.
+    The pattern check keeps the accepted forms exact; the cast then rejects
+    impossible values such as 2026-02-30T25:61:00, and is much faster than a
+    formatter.
     """
     c = _col(c)
-    return F.when(
-        c.rlike(ISO_LOCAL_DATETIME_RE),
-        F.try_to_timestamp(c, F.lit(ISO_LOCAL_DATETIME_FMT)),
-    )
+    return F.when(c.rlike(ISO_LOCAL_DATETIME_RE), c.try_cast("timestamp"))
 
 
 def parse_date_or_datetime(c) -> Column:

@@ -26,6 +26,13 @@ _DOUBTFUL = (
     r'"(?:event_id|car_plate|timestamp|producer_id|kafka_timestamp)"\s*:\s*[^"n\s]'
     r'|"speed_reading"\s*:\s*"|\}\s*\S|\\u'
 )
+# The everyday record: one object whose string fields hold plain text and whose
+# number fields hold bare words. A single pass over the text finds it, and nothing
+# in it is doubtful.
+PLAIN_RECORD = (
+    r'^\s*+\{(?:\s*+"(?:(?:batch_id|camera_id|speed_reading)"\s*+:\s*+[\w.+-]++'
+    r'|(?!speed_reading")\w++"\s*+:\s*+(?:"[^"\\}]*+"|null))\s*+,?+)*+\s*+\}\s*+\z'
+)
 _BARE_NUMBERS = r'("speed_reading"\s*:\s*)(?:NaN|[+-]?Infinity|[+-]?INF)(\s*[,}])'
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "double": r"BIGINT|DOUBLE|DECIMAL\(.*"}
 
@@ -63,7 +70,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     # The parse is the output of a one-row generator: predicates on its fields
     # cannot be pushed below it, so each record is parsed exactly once.
     blank = F.coalesce(F.trim(text) == "", F.lit(True))
-    typed = F.when(blank | ~F.is_valid_utf8(text), False).when(text.rlike(_DOUBTFUL), _has_own_types(text)).otherwise(True)
+    doubtful = ~text.rlike(PLAIN_RECORD) & text.rlike(_DOUBTFUL)
+    typed = F.when(blank | ~F.is_valid_utf8(text), False).when(doubtful, _has_own_types(text)).otherwise(True)
     parsed = records.select(
         *keep, F.explode(F.array(F.struct(F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("m"), typed.alias("typed")))).alias("_found")
     ).select(*keep, F.col("_found.m").alias("_msg"), F.col("_found.typed").alias("_typed"))
