@@ -8,8 +8,9 @@ from time import monotonic
 import pytest
 from pyspark.sql import functions as F
 
+from velocam.functions.packing import sorted_elements
 from velocam.operators import daily as daily_ops
-from velocam.schemas import DAILY_SCHEMA, VIOLATION_LOG_SCHEMA
+from velocam.schemas import DAILY_SCHEMA, ELEMENT_FIELDS, VIOLATION_LOG_SCHEMA
 from velocam.session import scratch_path
 from velocam.sources.store import DailyStore, StoreConflictError
 
@@ -110,6 +111,24 @@ def test_a_plate_seen_all_day_is_combined_in_linear_time(spark):
     assert got[0].times == sorted(set(got[0].times))
 
 
+def test_sorting_elements_stays_near_the_cost_of_a_plain_sort(spark):
+    # Elements of one plate and day, made up for the test.
+    second = F.timestamp_seconds(F.col("id") * 7919 % 200_000)
+    fields = [F.lit("AVERAGE"), F.lit(1), F.lit(2), second, second, F.lit(120.0)]
+    element = F.struct(*[f.alias(name) for f, name in zip(fields, ELEMENT_FIELDS, strict=True)])
+    day = spark.range(200_000).agg(F.collect_list(element).alias("found")).localCheckpoint()
+
+    def seconds(order) -> float:
+        taken = []
+        for _ in range(3):
+            began = monotonic()
+            day.select(F.xxhash64(order(F.col("found")))).collect()
+            taken.append(monotonic() - began)
+        return min(taken)
+
+    assert seconds(sorted_elements) < 9 * seconds(F.sort_array) + 0.3
+
+
 def test_store_merge_writes_only_what_it_adds(spark):
     store = DailyStore(spark, scratch_path(spark, "test-store"))
     store.restore(stored_df(spark))

@@ -16,17 +16,19 @@ def violation_element(prefix: str | None = None) -> Column:
     return F.struct(*[ref(n).alias(n) for n in ELEMENT_FIELDS])
 
 
-def _nulls_last_key(e: Column) -> Column:
+def _nulls_last_key(e: Column) -> list[Column]:
     parts = []
     for name in ELEMENT_FIELDS:
         parts += [e[name].isNull().alias(f"{name}_missing"), e[name].alias(name)]
-    return F.struct(*parts)
+    return parts
 
 
 def sorted_elements(arr: Column) -> Column:
     """Elements sorted ascending by their fields in order, a missing field after
     any value (only stored, invalid elements have one)."""
-    keyed = F.transform(arr, lambda e: F.struct(_nulls_last_key(e).alias("k"), e.alias("v")))
+    # The fields lie beside the element, not in a struct of their own: Spark sets up
+    # the order of a nested struct anew for every two elements that it compares.
+    keyed = F.transform(arr, lambda e: F.struct(*_nulls_last_key(e), e.alias("v")))
     return F.transform(F.sort_array(keyed), lambda x: x["v"])
 
 
