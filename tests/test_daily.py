@@ -129,6 +129,17 @@ def test_sorting_elements_stays_near_the_cost_of_a_plain_sort(spark):
     assert seconds(sorted_elements) < 9 * seconds(F.sort_array) + 0.3
 
 
+def test_store_merge_puts_no_sets_together_to_find_what_is_new(spark, monkeypatch):
+    store = DailyStore(spark, scratch_path(spark, "test-store"))
+    rows = daily_ops.valid_violation_rows(log_df(spark, LOG))
+    store.merge_batch(rows.where("violation_type = 'AVERAGE'"), 0)
+    monkeypatch.setattr("velocam.sources.store.union_daily", None)
+    assert store.merge_batch(rows, 1) == 2
+    assert store.merge_batch(rows, 2) == 0
+    monkeypatch.undo()
+    assert sorted(store.read().collect()) == sorted(daily_ops.daily_sets(rows).collect())
+
+
 def test_store_merge_writes_only_what_it_adds(spark):
     store = DailyStore(spark, scratch_path(spark, "test-store"))
     store.restore(stored_df(spark))

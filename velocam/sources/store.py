@@ -135,17 +135,23 @@ class DailyStore:
         return self._records(manifest, manifest.version if version is None else version, dates)
 
     def _records(self, manifest: Manifest, version: int, dates: Iterable | None = None) -> DataFrame:
+        rows, changed = self._parts(manifest, version, dates)
+        return (rows if changed is None else rows.unionByName(union_daily(changed))).select(*DAILY_COLUMNS)
+
+    def _parts(self, manifest: Manifest, version: int, dates: Iterable | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The records of days without change sets, and the rows that make up those
+        of all other days, if there are any: stored records and what was added."""
         wanted = None if dates is None else {str(d) for d in dates}
         late = [c for c in manifest.changes if c.last > manifest.merged and c.first <= version]
         changed = {day for c in late for day in c.days if wanted is None or day in wanted}
         stored = {day: folder for day, folder in manifest.days.items() if wanted is None or day in wanted}
         rows = self._scan([folder for day, folder in stored.items() if day not in changed], DAILY_SCHEMA)
-        if changed:
-            added = self._scan([c.folder for c in late], DAILY_CHANGES_SCHEMA)
-            added = added.where((F.col("version") > manifest.merged) & (F.col("version") <= version) & F.col("date").isin([dt.date.fromisoformat(d) for d in sorted(changed)]))
-            touched = self._scan([folder for day, folder in stored.items() if day in changed], DAILY_SCHEMA)
-            rows = rows.unionByName(union_daily(touched.unionByName(added.select("car_plate", "date", F.col("added").alias("violations")))))
-        return rows.select(*DAILY_COLUMNS)
+        if not changed:
+            return rows, None
+        added = self._scan([c.folder for c in late], DAILY_CHANGES_SCHEMA)
+        added = added.where((F.col("version") > manifest.merged) & (F.col("version") <= version) & F.col("date").isin([dt.date.fromisoformat(d) for d in sorted(changed)]))
+        touched = self._scan([folder for day, folder in stored.items() if day in changed], DAILY_SCHEMA)
+        return rows, touched.unionByName(added.select("car_plate", "date", F.col("added").alias("violations")))
 
     def changes(self, after: int = 0) -> DataFrame:
         """What each version after `after` added to each plate and day, with the
@@ -209,7 +215,9 @@ class DailyStore:
             return 0
         before, manifest = self._commits(), self._manifest() or Manifest(-1, -1, {}, [])
         key = ["car_plate", "date", "element"]
-        stored = self._records(manifest, manifest.version, dates).select("car_plate", "date", F.explode("violations").alias("element"))
+        # Single elements are enough here: no set of a busy plate is put together.
+        rows, changed = self._parts(manifest, manifest.version, dates)
+        stored = (rows if changed is None else rows.unionByName(changed)).select("car_plate", "date", F.explode("violations").alias("element"))
         lacking = elements.groupBy(*key).agg(F.min("origin").alias("origin")).join(stored, key, "left_anti")
         lacking = self._ranked(lacking) if several else lacking.withColumn("place", F.lit(1))
         sets = lacking.groupBy("place", "origin", "car_plate", "date").agg(F.sort_array(F.collect_list("element")).alias("added"))
