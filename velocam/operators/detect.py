@@ -114,7 +114,7 @@ def floor_div(a: str, b: str):
     return F.expr(f"(({a}) - pmod({a}, {b})) div ({b})")
 
 
-def _starts_side(sightings: DataFrame, topo: Topology) -> DataFrame:
+def _starts_side(sightings: DataFrame, topo: Topology, tag: list[str]) -> DataFrame:
     return segment_starts(sightings, topo).select(
         F.col("car_plate").alias("s_plate"),
         F.col("camera_id_start").alias("s_camera"),
@@ -127,10 +127,11 @@ def _starts_side(sightings: DataFrame, topo: Topology) -> DataFrame:
         F.col("budget_us").alias("s_budget"),
         F.unix_micros("event_time").alias("s_us"),
         "bucket_us",
+        *[F.col(c).alias("s_tag") for c in tag],
     ).withColumn("s_bucket", floor_div("s_us", "bucket_us")).drop("bucket_us")
 
 
-def _ends_side(sightings: DataFrame, topo: Topology) -> DataFrame:
+def _ends_side(sightings: DataFrame, topo: Topology, tag: list[str]) -> DataFrame:
     ends = sightings.join(
         topo.segments.where(F.col("budget_us") > 1).select("camera_id_end", "budget_us", "bucket_us"),
         F.col("camera_id") == F.col("camera_id_end"),
@@ -143,25 +144,28 @@ def _ends_side(sightings: DataFrame, topo: Topology) -> DataFrame:
         F.unix_micros("event_time").alias("e_us"),
         "budget_us",
         "bucket_us",
+        *[F.col(c).alias("e_tag") for c in tag],
     )
     own = floor_div("e_us", "bucket_us")
     buckets = F.when(
         F.expr("pmod(e_us, bucket_us) < budget_us"), F.array(own, own - F.lit(1))
     ).otherwise(F.array(own))
     return ends.select(
-        "e_plate", "e_camera", "e_time", "e_speed", "e_us", F.explode(buckets).alias("e_bucket")
+        "e_plate", "e_camera", "e_time", "e_speed", "e_us", *["e_tag" for _ in tag], F.explode(buckets).alias("e_bucket")
     )
 
 
-def segment_pairs(sightings: DataFrame, topo: Topology, streaming_bound_us: int | None = None) -> DataFrame:
+def segment_pairs(sightings: DataFrame, topo: Topology, streaming_bound_us: int | None = None, tag: str | None = None) -> DataFrame:
     """Left interval join of start sightings to end sightings.
 
     One row per matching (start, end) pair, many-to-many, and one row with
     null end fields for a start with no match. With `streaming_bound_us`, a
-    constant event-time bound is added so a streaming join can evict state.
+    constant event-time bound is added so a streaming join can evict state. A
+    column `tag` of the sightings comes out as <tag>_start and <tag>_end.
     """
-    starts = _starts_side(sightings, topo)
-    ends = _ends_side(sightings, topo)
+    tags = [tag] if tag else []
+    starts = _starts_side(sightings, topo, tags)
+    ends = _ends_side(sightings, topo, tags)
     gap = F.col("e_us") - F.col("s_us")
     cond = (
         (F.col("s_plate") == F.col("e_plate"))
@@ -188,6 +192,8 @@ def segment_pairs(sightings: DataFrame, topo: Topology, streaming_bound_us: int
         F.col("s_producer").alias("producer_id"),
         F.col("s_processing").alias("processing_time"),
         F.col("s_distance").alias("distance_km"),
+        F.col("s_budget").alias("budget_us"),
+        *[F.col(f"{side}_tag").alias(f"{c}_{name}") for c in tags for side, name in (("s", "start"), ("e", "end"))],
     )
 
 

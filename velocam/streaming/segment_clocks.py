@@ -22,8 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velocam.functions.timeparse import duration_seconds
 from velocam.operators.detect import Topology, floor_div
-from velocam.sources.store import replace_table
-from velocam.streaming.sinks import write_batch_partition
+from velocam.streaming.sinks import CarriedTables, write_batch_partition
 
 LATEST = "topic string, latest_us bigint, before_us bigint"
 ENDS = "car_plate string, camera_id_end int, end_us bigint"
@@ -42,7 +41,7 @@ def _earlier(a: Column, b: Column) -> Column:
     return F.when(a.isNotNull() & b.isNotNull(), F.least(a, b))
 
 
-class SegmentClockLog:
+class SegmentClockLog(CarriedTables):
     """foreachBatch sink for sightings: the unmatched log at `path`/log and the
     state at `path`/state, which belong to one checkpoint.
 
@@ -60,18 +59,6 @@ class SegmentClockLog:
             own = feeds.select(F.col("camera_id").alias(f"camera_id_{role}"), F.col("topic").alias(f"topic_{role}"), delay_us.alias(f"delay_{role}"))
             self.segments = self.segments.join(own, f"camera_id_{role}", "left")
 
-    def _kept(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
-        """Write a part of the state that `batch_id` leaves, and read it back."""
-        path = f"{self.path}/state/{name}-{batch_id % 2}"
-        replace_table(rows, path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-    def _left(self, batch: DataFrame, name: str, schema: str, batch_id: int) -> DataFrame:
-        """A part of the state that the micro-batch before `batch_id` left."""
-        if not batch_id:
-            return batch.sparkSession.createDataFrame([], schema)
-        return batch.sparkSession.read.schema(schema).parquet(f"{self.path}/state/{name}-{(batch_id - 1) % 2}")
-
     def _clocks(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Segments with their clocks before and after this micro-batch."""
         before = self._left(batch, "topics", LATEST, batch_id).select("topic", "latest_us", F.col("latest_us").alias("before_us"))

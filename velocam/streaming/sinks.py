@@ -10,11 +10,12 @@ import logging
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velocam.operators.daily import quarantine_violation_rows, valid_violation_rows
-from velocam.sources.store import COMPACT_AFTER, DailyStore
+from velocam.sources.store import COMPACT_AFTER, DailyStore, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,40 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str =
     ).partitionBy(column).parquet(path)
 
 
+class CarriedTables:
+    """Tables under `path`/state that each micro-batch leaves for the next one. Two
+    copies take turns: a micro-batch reads one and writes the other, so one that
+    fails is repeated from the same state."""
+
+    path: str
+
+    def _kept(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write a part of the state that `batch_id` leaves, and read it back."""
+        path = f"{self.path}/state/{name}-{batch_id % 2}"
+        replace_table(rows, path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def _left(self, batch: DataFrame, name: str, schema: str, batch_id: int) -> DataFrame:
+        """A part of the state that the micro-batch before `batch_id` left."""
+        if not batch_id:
+            return batch.sparkSession.createDataFrame([], schema)
+        return batch.sparkSession.read.schema(schema).parquet(f"{self.path}/state/{name}-{(batch_id - 1) % 2}")
+
+
+def start_with_partitions(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    """Start a stream writer with a given count of shuffle partitions; the stream
+    copies the session settings when it starts."""
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 class DailyStoreSink:
     """Merge micro-batches of flat violations into the daily store.
 

@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocam.sources.messages import read_record_stream, sightings_from_records
+from velocam.sources.messages import decode_records, quarantine_reason, read_record_stream, sightings_from_records
+
+SIGHTING_COLUMNS = ["topic", "partition", "offset", "car_plate", "camera_id", "event_time", "speed_reading", "producer_id", "processing_time"]
 
 
 class FeedConfigError(ValueError):
@@ -40,6 +42,16 @@ def record_streams(reader, topics) -> dict[str, DataFrame]:
     return {t: reader(t) for t in topics}
 
 
+def judged_records(streams: dict[str, DataFrame]) -> DataFrame:
+    """All topics' records, decoded once: sightings, where `reason` is null, and
+    records that yield none, with the reason."""
+    records = [df for _, df in sorted(streams.items())]
+    out = records[0]
+    for r in records[1:]:
+        out = out.unionByName(r)
+    return decode_records(out).select(*SIGHTING_COLUMNS, quarantine_reason().alias("reason"))
+
+
 def watermarked_sightings(streams: dict[str, DataFrame], delays: dict[str, str]) -> DataFrame:
     """Union of per-topic sightings, each watermarked with its own delay.
 
