@@ -16,7 +16,7 @@ from velocam.sources.messages import sightings_from_records
 from velocam.streaming import detection as sd
 from velocam.streaming.reports import LatenessLog, start_lateness_log
 from velocam.streaming.segment_clocks import SegmentClockLog, start_segment_clock_log
-from velocam.streaming.sinks import RetryingBatchWriter
+from velocam.streaming.sinks import RetryingBatchWriter, write_batch_partition
 from velocam.streaming.sources import file_record_reader, record_streams, watermarked_sightings
 
 TWO_CAMERAS = [(1, "R1", 1.0, 1.0, 152.5, 110), (2, "R1", 1.0, 1.0, 153.5, 110)]
@@ -276,3 +276,11 @@ def test_log_merge_stream_matches_one_merge(spark):
     as_map = lambda df: {(r.car_plate, r.date): [tuple(e) for e in r.violations] for r in df.collect()}
     assert as_map(store.read()) == as_map(once)
     assert [r.reason for r in spark.read.parquet(f"{root}/quarantine").collect()] == ["car_plate", "car_plate"]
+
+
+def test_replayed_batch_partition_holds_the_last_rows_only(spark):
+    """Also when the replay has none, and the table stays readable."""
+    path = f"{scratch_path(spark, 'test-partition')}/log"
+    for batch_id, n in ((0, 3), (1, 5), (1, 0)):
+        write_batch_partition(spark.range(n), path, batch_id)
+    assert [(r.batch_id, r.id) for r in spark.read.parquet(path).orderBy("id").collect()] == [(0, 0), (0, 1), (0, 2)]

@@ -11,7 +11,6 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from velocam.operators.daily import quarantine_violation_rows, valid_violation_rows
@@ -58,9 +57,7 @@ class RetryingBatchWriter:
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str = "batch_id") -> None:
     """Write `df` as the partition <column>=<batch_id> of the table at `path`,
     replacing only that partition (a replayed batch rewrites its own rows)."""
-    df.withColumn(column, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(column).parquet(path)
+    df.write.mode("overwrite").parquet(f"{path}/{column}={batch_id}")
 
 
 class CarriedTables:
