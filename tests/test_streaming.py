@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from velocam.sources.messages import sightings_from_records
 from velocam.streaming import detection as sd
 from velocam.streaming.reports import LatenessLog, start_lateness_log
 from velocam.streaming.segment_clocks import SegmentClockLog, start_segment_clock_log
+from velocam.streaming.segment_join import start_pair_log
 from velocam.streaming.sinks import RetryingBatchWriter, write_batch_partition
 from velocam.streaming.sources import file_record_reader, record_streams, watermarked_sightings
 
@@ -164,6 +166,51 @@ def test_watermarks_hold_back_and_drop_late_rows(spark):
     instant_a.stop()
 
 
+def test_pair_log_reads_each_record_once_and_pairs_over_restarts(spark):
+    """Random sightings, compared with a plain pass over them in order of arrival."""
+    root = scratch_path(spark, "test-pair-log")
+    allowance = {"A": 5, "B": 120}
+    for t in allowance:
+        spark.createDataFrame([], RECORD_SCHEMA).write.parquet(f"{root}/{t}")
+    rng, begin = random.Random(8), dt.datetime(2024, 1, 1, 8)
+    rows = [(rng.choice("PQR"), rng.choice([1, 2]), begin + dt.timedelta(seconds=6 * i - rng.choice([0, 0, 4, 100, 400]))) for i in range(150)]
+    topo = detect.prepare_topology(cameras_df(spark, TWO_CAMERAS))
+
+    def start():
+        streams = record_streams(file_record_reader(spark, lambda t: f"{root}/{t}"), sorted(allowance))
+        delays = {t: f"{s} seconds" for t, s in allowance.items()}
+        return start_pair_log(streams, delays, topo, f"{root}/out", f"{root}/_ck", "pair_log_fixture", partitions=2)
+
+    q, n_read = start(), 0
+    for drop in range(3):
+        if drop == 2:
+            n_read += sum(p.numInputRows for p in q.recentProgress)
+            q.stop()
+            q = start()
+        for topic, camera in (("A", 1), ("B", 2)):
+            _land(spark, root, topic, [(p, c, t.isoformat()) for p, c, t in rows[50 * drop : 50 * drop + 50] if c == camera], 1000 * drop)
+        q.processAllAvailable()
+    n_read += sum(p.numInputRows for p in q.recentProgress)
+    q.stop()
+    assert n_read == len(rows)
+
+    latest, timely = {1: dt.datetime.min, 2: dt.datetime.min}, []
+    for _, camera, time in rows:
+        timely.append(time > latest[camera])
+        latest[camera] = max(latest[camera], time - dt.timedelta(seconds=allowance[" AB"[camera]]))
+    budget = dt.timedelta(microseconds=32_727_272)
+    seen = list(zip(rows, timely, strict=True))
+    pairs = [(p, t, u, ok and fine) for (p, c, t), ok in seen if c == 1 for (r, d, u), fine in seen if (r, d) == (p, 2) and dt.timedelta(0) < u - t < budget]
+    every, due = Counter(x[:3] for x in pairs), Counter(x[:3] for x in pairs if x[3])
+    logged = spark.read.parquet(f"{root}/out/log").collect()
+    got = Counter((r.car_plate, r.timestamp_start, r.timestamp_end) for r in logged if r.timestamp_end)
+    assert len(due) > 5 and due <= got <= every
+    alone = {(r.car_plate, r.timestamp_start) for r in logged if not r.timestamp_end}
+    partnered = {x[:2] for x in every}
+    lone = {(p, t) for (p, c, t), ok in seen if c == 1 and ok and (p, t) not in partnered and t + budget <= min(latest.values())}
+    assert len(lone) > 5 and lone <= alone and not alone & {x[:2] for x in got}
+
+
 def test_stream_equals_batch_and_restart_changes_nothing(spark):
     root = scratch_path(spark, "test-enforcement")
     recs = records_df(spark)

@@ -13,13 +13,16 @@ clock, and sightings are kept until it goes on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from velocam.functions.timeparse import duration_seconds
 from velocam.operators import detect
-from velocam.streaming.sinks import CarriedTables
-from velocam.streaming.sources import SIGHTING_COLUMNS
+from velocam.streaming.sinks import CarriedTables, start_with_partitions, write_batch_partition
+from velocam.streaming.sources import SIGHTING_COLUMNS, judged_records
 
 _LATEST = "topic string, latest_us bigint"
 _SIGHTINGS = (
@@ -70,3 +73,28 @@ class SegmentJoin(CarriedTables):
         open_before = F.col("fresh_start") | (closing > passed if passed is not None else F.lit(True))
         unmatched = open_before & (closing <= clock) if clock is not None else F.lit(False)
         return found.where(F.when(F.col("camera_id_end").isNull(), unmatched).otherwise(F.col("fresh_start") | F.col("fresh_end")))
+
+
+def start_pair_log(
+    streams: dict[str, DataFrame],
+    delays: dict[str, str],
+    topo: detect.Topology,
+    path: str,
+    checkpoint: str,
+    name: str,
+    output: Callable[[DataFrame], DataFrame] = detect.pairs_output,
+    partitions: int | None = None,
+) -> StreamingQuery:
+    """Log the segment pairs of all topics at `path`/log, as `output` shapes them. A
+    micro-batch that is repeated writes its own rows again."""
+    join = SegmentJoin(topo, {topic: delays[topic] for topic in streams}, path)
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        records = records.persist()
+        try:
+            write_batch_partition(output(join.pairs(records.where("reason is null"), batch_id)), f"{join.path}/log", batch_id)
+        finally:
+            records.unpersist()
+
+    writer = judged_records(streams).writeStream.foreachBatch(write).queryName(name).option("checkpointLocation", checkpoint)
+    return start_with_partitions(topo.limits.sparkSession, writer, partitions)
