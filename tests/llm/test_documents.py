@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -182,6 +183,19 @@ def test_articles_inside_elements_named_like_furniture(spark):
     assert articles(spark, [("a", "<body><div class='page with-sidebar'><h1>Head</h1><p>Some text.</p></div>")]) == ["Head Some text."]
 
 
+def test_encoding_does_not_hold_all_words_of_a_batch():
+    table = merge_replay.merge_table(os.environ["TOKENIZER_DIR"] + "/byte_bpe_multi_50k.tiktoken")
+    texts = ["a few common words of one long text " * 60 for _ in range(1000)]
+    encoder = merge_replay.CorpusEncoder(table)
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * sum(map(len, texts))
+
+
 def test_benchmark_passages_with_edits(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix a potion"
     texts = ["x " + item.upper() + " y", "so " + item.replace("brown", "brwn").replace("seven", "sevens") + " ok", item[:30], None, "", "clean text"]
@@ -191,6 +205,14 @@ def test_benchmark_passages_with_edits(spark):
     assert decontamination.find_contamination(table(spark, texts), items.where("item_id > 5")).count() == 0
 
 
+def test_benchmark_search_starts_no_second_kind_of_worker(spark):
+    folder = scratch_path(spark, "test-search")
+    table(spark, ["some words"]).write.parquet(f"{folder}/docs")
+    spark.createDataFrame([(1, "some words")], "item_id long, text string").write.parquet(f"{folder}/items")
+    found = decontamination.find_contamination(spark.read.parquet(f"{folder}/docs"), spark.read.parquet(f"{folder}/items"))
+    assert "PythonRDD" not in found._jdf.rdd().toDebugString()
+
+
 def test_licenses_in_other_spellings(spark):
     mit = max((text for name, text in licenses.LICENSES if name == "MIT"), key=len)
     texts = ["(C) 2020 Someone\n" + mit.upper(), "a\nLicensed under the apache LICENCE, v2.0\nb", None, "", "no license here"]

@@ -137,7 +137,7 @@ def find_contamination(
     size = items.agg(F.coalesce(F.sum(F.length("body")), F.lit(0))).first()[0]
     n_blocks = size // BLOCK_CHARACTERS + 1
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    found = spark.createDataFrame([], MATCHES)
+    found = spark.range(0).selectExpr("id AS doc_id", "id AS item_id", "0 AS distance", "0 AS start", "0 AS length")
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "body"), F.lit(n_blocks)) == block).collect()
         known = [(r["item_id"], canonical(r["body"])) for r in rows]

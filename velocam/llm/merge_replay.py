@@ -30,6 +30,8 @@ _DOUBLE_SPACE = re.compile(r"\s\s")
 REMEMBERED = 600_000
 # Bytes of texts whose new words are merged together.
 RUN_BYTES = 4_000_000
+# New pieces of text that are merged together.
+PIECES_AT_ONCE = 50_000
 _NONE = np.int64(1 << 40)
 
 
@@ -142,36 +144,42 @@ class CorpusEncoder:
 
     In a text without two white-space characters in a row, every space starts a
     new word, so the text is cut there first and the split pattern only runs on
-    words not met before.
+    words not met before. Texts are cut one at a time, as the words of a whole
+    batch would take many times its memory.
     """
 
     def __init__(self, table: MergeTable):
         self.table = table
-        self.words: dict[str, bytes] = {}  # a space and the word -> its ids
-        self.pieces: dict[str, bytes] = {}  # a match of the split pattern -> its ids
-
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        new = [p for p in pieces if p not in self.pieces]
-        for piece, ids in zip(new, self.table.encode_words([p.encode() for p in new]), strict=True):
-            self.pieces[piece] = ids.astype("<u4").tobytes()
+        self.words: dict[str, bytes] = {}  # a word after a space -> its ids
+
+    def _piece_ids(self, pieces: set[str]) -> dict[str, bytes]:
+        """The ids of matches of the split pattern."""
+        new = list(pieces)
+        found: dict[str, bytes] = {}
+        for at in range(0, len(new), PIECES_AT_ONCE):
+            part = new[at : at + PIECES_AT_ONCE]
+            for piece, ids in zip(part, self.table.encode_words([p.encode() for p in part]), strict=True):
+                found[piece] = ids.astype("<u4").tobytes()
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        plain = [text.split(" ") if not _DOUBLE_SPACE.search(text) else None for text in texts]
+        plain = [not _DOUBLE_SPACE.search(text) for text in texts]
         new: set[str] = set()
-        for words in plain:
-            new.update(words[1:] if words else ())
-        split = {word: PATTERN.findall(" " + word) for word in new if word not in self.words}
-        first = [PATTERN.findall(text if words is None else words[0]) for text, words in zip(texts, plain, strict=True)]
-        self._learn({piece for pieces in (*split.values(), *first) for piece in pieces})
-        ids = self.pieces.__getitem__
+        for text, is_plain in zip(texts, plain, strict=True):
+            if is_plain:
+                new.update(word for word in text.split(" ")[1:] if word not in self.words)
+        split = {word: PATTERN.findall(" " + word) for word in new}
+        first = [PATTERN.findall(text.split(" ", 1)[0] if is_plain else text) for text, is_plain in zip(texts, plain, strict=True)]
+        ids = self._piece_ids({piece for pieces in (*split.values(), *first) for piece in pieces}).__getitem__
         self.words.update((word, b"".join(map(ids, pieces))) for word, pieces in split.items())
         known = self.words.__getitem__
-        return [b"".join([*map(ids, start), *map(known, words[1:] if words else ())]) for start, words in zip(first, plain, strict=True)]
+        return [
+            b"".join([*map(ids, start), *map(known, text.split(" ")[1:] if is_plain else ())])
+            for text, start, is_plain in zip(texts, first, plain, strict=True)
+        ]
 
 
 @cache
@@ -187,7 +195,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[tup
     table = merge_table(ranks_file)
     encoder = CorpusEncoder(table)
     for batch in batches:
-        _, offsets = text_buffer(batch.column(1))
+        offsets = text_buffer(batch.column(1))[1]
         for start, end in text_blocks(offsets, RUN_BYTES):
             run = batch.slice(start, end - start)
             yield run, encoder.encode([text or "" for text in run.column(1).to_pylist()]), table
