@@ -28,10 +28,10 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 _DOUBLE_SPACE = re.compile(r"\s\s")
 # How many words a worker remembers before it starts afresh.
 REMEMBERED = 600_000
-# Bytes of texts whose new words are merged together.
+# Bytes of texts that are encoded together.
 RUN_BYTES = 4_000_000
-# New pieces of text that are merged together.
-PIECES_AT_ONCE = 50_000
+# New words that are merged together.
+WORDS_AT_ONCE = 30_000
 _NONE = np.int64(1 << 40)
 
 
@@ -152,15 +152,16 @@ class CorpusEncoder:
         self.table = table
         self.words: dict[str, bytes] = {}  # a word after a space -> its ids
 
-    def _piece_ids(self, pieces: set[str]) -> dict[str, bytes]:
-        """The ids of matches of the split pattern."""
-        new = list(pieces)
-        found: dict[str, bytes] = {}
-        for at in range(0, len(new), PIECES_AT_ONCE):
-            part = new[at : at + PIECES_AT_ONCE]
-            for piece, ids in zip(part, self.table.encode_words([p.encode() for p in part]), strict=True):
-                found[piece] = ids.astype("<u4").tobytes()
-        return found
+    def _piece_ids(self, split: list[list[str]]) -> dict[str, bytes]:
+        """The ids of the matches of the split pattern in some texts."""
+        pieces = list({piece for found in split for piece in found})
+        ids = self.table.encode_words([piece.encode() for piece in pieces])
+        return {piece: found.astype("<u4").tobytes() for piece, found in zip(pieces, ids, strict=True)}
+
+    def _learn(self, words: list[str]) -> None:
+        split = [PATTERN.findall(" " + word) for word in words]
+        ids = self._piece_ids(split).__getitem__
+        self.words.update((word, b"".join(map(ids, pieces))) for word, pieces in zip(words, split, strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian 32-bit integers."""
@@ -171,10 +172,11 @@ class CorpusEncoder:
         for text, is_plain in zip(texts, plain, strict=True):
             if is_plain:
                 new.update(word for word in text.split(" ")[1:] if word not in self.words)
-        split = {word: PATTERN.findall(" " + word) for word in new}
+        unknown = list(new)
+        for at in range(0, len(unknown), WORDS_AT_ONCE):
+            self._learn(unknown[at : at + WORDS_AT_ONCE])
         first = [PATTERN.findall(text.split(" ", 1)[0] if is_plain else text) for text, is_plain in zip(texts, plain, strict=True)]
-        ids = self._piece_ids({piece for pieces in (*split.values(), *first) for piece in pieces}).__getitem__
-        self.words.update((word, b"".join(map(ids, pieces))) for word, pieces in split.items())
+        ids = self._piece_ids(first).__getitem__
         known = self.words.__getitem__
         return [
             b"".join([*map(ids, start), *map(known, text.split(" ")[1:] if is_plain else ())])
